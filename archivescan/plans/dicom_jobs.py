@@ -310,3 +310,28 @@ SELECT rowid,
        get_json_object(meta, '$.pixel_hash') AS pixel_hash
 FROM IDENTIFIER(:table_name)
 """
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the jobs whose result does not need the archives opened.
+
+ARCHIVE_INVENTORY_SQL = r"""
+SELECT path, modification_time, length
+FROM dicom_files
+WHERE ends_with(path, '.zip')"""
+
+ALDER_CT_DISCOVERY_SQL = r"""
+SELECT false AS recursive, path FROM dicom_files
+WHERE starts_with(path, '/landing/imaging/alder-ct/') AND ends_with(path, '.zip')
+  AND NOT contains(substr(path, length('/landing/imaging/alder-ct/') + 1), '/')
+UNION ALL
+SELECT true AS recursive, path FROM dicom_files
+WHERE starts_with(path, '/landing/imaging/alder-ct/') AND ends_with(path, '.zip')"""
+
+DUPLICATE_FILES_SQL = r"""
+SELECT sha1(content) AS content_sha1, count(*) AS files, list(path ORDER BY path) AS paths,
+       min(modification_time) AS first_seen, max(modification_time) AS last_seen
+FROM dicom_files
+WHERE length > 0
+GROUP BY sha1(content)
+HAVING count(*) >= 2"""

@@ -95,3 +95,77 @@ def synthetic_transactions(spark: SparkSession, tables: str, seed: int = 42) ->
     """
     n = raw_transactions(spark, tables).count()
     return tx.synthetic_transactions(spark, n, seed=seed)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what the transaction jobs return, for tests.
+
+VALID_TRANSACTIONS_CTE = r"""
+valid AS (
+  SELECT transaction_id,
+         CAST(card_id AS INTEGER) AS card_id,
+         CAST(trim(transaction_amount) AS DECIMAL(6,1)) AS transaction_amount,
+         CAST(transaction_date AS DATE) AS transaction_date,
+         trim(merchant) AS merchant,
+         lower(trim(status)) AS status
+  FROM card_transactions
+  WHERE regexp_full_match(transaction_id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+    AND regexp_full_match(card_id, '[1-9][0-9]{0,3}')
+    AND CAST(card_id AS INTEGER) BETWEEN 1 AND 2000
+    AND regexp_full_match(trim(transaction_amount), '[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(regexp_extract(trim(transaction_amount), '\.([0-9]+)$', 1), '([0-9]0*)?')
+    AND TRY_CAST(trim(transaction_amount) AS DECIMAL(38,10)) BETWEEN 0.1 AND 10000.0
+    AND regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_STRPTIME(transaction_date, '%Y-%m-%d') IS NOT NULL
+    AND trim(merchant) <> ''
+    AND lower(trim(status)) IN ('approved', 'declined')
+)"""
+
+VALID_TRANSACTIONS_SQL = f"WITH {VALID_TRANSACTIONS_CTE}\nSELECT * FROM valid"
+
+DEDUP_CTE = VALID_TRANSACTIONS_CTE + r""",
+dedup AS (
+  SELECT transaction_id, min(card_id) AS card_id, min(transaction_amount) AS transaction_amount,
+         min(transaction_date) AS transaction_date, min(merchant) AS merchant, min(status) AS status,
+         count(*) AS copies
+  FROM valid
+  GROUP BY transaction_id
+  HAVING min(card_id) = max(card_id) AND min(transaction_amount) = max(transaction_amount)
+     AND min(transaction_date) = max(transaction_date) AND min(merchant) = max(merchant)
+     AND min(status) = max(status)
+)"""
+
+DEDUPLICATED_TRANSACTIONS_SQL = f"WITH {DEDUP_CTE}\nSELECT * FROM dedup"
+
+DAILY_CARD_TOTALS_SQL = f"""WITH {DEDUP_CTE}
+SELECT card_id, transaction_date, count(*) AS transactions,
+       count(*) FILTER (WHERE status = 'declined') AS declined,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE status = 'approved'), 0) AS DECIMAL(16,1))
+         AS approved_amount
+FROM dedup GROUP BY card_id, transaction_date"""
+
+MERCHANT_DECLINE_RATE_SQL = f"""WITH {DEDUP_CTE}
+SELECT merchant, count(*) AS transactions, count(*) FILTER (WHERE status = 'declined') AS declined,
+       CAST(count(*) FILTER (WHERE status = 'declined') AS DOUBLE) / count(*) AS decline_rate
+FROM dedup GROUP BY merchant"""
+
+MONTHLY_ROLLUP_SQL = f"""WITH {DEDUP_CTE}
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+       count(*) AS transactions,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE status = 'approved'), 0) AS DECIMAL(18,1))
+         AS approved_amount
+FROM dedup GROUP BY ROLLUP (year(transaction_date), month(transaction_date))"""
+
+TOP_CARDS_SQL = f"""WITH {DEDUP_CTE},
+per_card AS (
+  SELECT card_id,
+         CAST(coalesce(sum(transaction_amount) FILTER (WHERE status = 'approved'), 0) AS DECIMAL(16,1))
+           AS approved_amount,
+         count(*) AS transactions
+  FROM dedup GROUP BY card_id
+)
+SELECT CAST(row_number() OVER (ORDER BY approved_amount DESC, card_id) AS INTEGER) AS rank,
+       card_id, approved_amount, transactions
+FROM per_card ORDER BY approved_amount DESC, card_id LIMIT 10"""
+
+RAW_EXPORT_SQL = "SELECT * FROM card_transactions"
