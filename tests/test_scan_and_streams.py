@@ -194,8 +194,11 @@ def test_transaction_stream_counts_resent_ids_once(spark):
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/2")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(landing)
+    silver = stage_path(spark, "silver")
+    transactions_stream.start_dedup(stream, silver, stage_path(spark, "silver-c")).awaitTermination()
+    deduplicated = spark.readStream.schema(spark.read.parquet(silver).schema).parquet(silver)
     out, checkpoint = stage_path(spark, "tx"), stage_path(spark, "txc")
-    dicom_stream.start_upserts(transactions_stream.daily_totals(stream), out, checkpoint).awaitTermination()
+    dicom_stream.start_upserts(transactions_stream.daily_totals(deduplicated), out, checkpoint).awaitTermination()
     latest = dicom_stream.read_latest(spark, out, ["card_id", "transaction_date"],
                                       ["transactions", "declined", "approved_amount"])
     got = sorted((r.card_id, str(r.transaction_date), r.transactions, r.declined, str(r.approved_amount))
