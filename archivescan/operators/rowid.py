@@ -6,9 +6,9 @@ the whole table through one task, so the ids are built in two levels:
 
 1. the scan numbers items inside each file (``ordinal`` 1..k), which one task
    can do because a file is read by one task;
-2. per-file counts are range-partitioned by file path, each partition computes
-   its local running sum, and only one total per range partition goes through
-   a window. That table is bounded by the partition count, not by the data.
+2. per-file counts are range-partitioned by file path into pieces of at most
+   a million files, a window computes each piece's running sum, and only one
+   total per piece goes through an unpartitioned window.
 
 ``rowid = offset(file) + ordinal``. Because the counts are read twice, they
 are staged as a Parquet table under the checkpoint folder first, which also
@@ -17,15 +17,18 @@ keeps retried tasks from seeing different range boundaries.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from archivescan.session import stage_path
+from archivescan.session import stage_path, track_intermediate
 
 # Per-file offset tables up to this many rows are broadcast to the join;
 # larger ones (tens of millions of files) go through a shuffle join instead.
 BROADCAST_ROWS = 2_000_000
+# Keys per range piece when summing counts; one piece for up to a million files.
+ROWS_PER_RANGE = 1_000_000
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -36,55 +39,28 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = stage_path(spark, name)
+    track_intermediate(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def _local_prefix(key: str, count: str):
-    def run(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        running = 0
-        for batch in batches:
-            counts = batch.column(count).cast(pa.int64())
-            inclusive = pc.cumulative_sum(counts)
-            before = pc.add(pc.subtract(inclusive, counts), running)
-            if len(counts):
-                running += int(inclusive[-1].as_py())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(key), counts, pa.array([part] * len(counts), pa.int32()), before],
-                names=[key, count, "_part", "_before"],
-            )
-
-    return run
-
-
-def group_offsets(counts: DataFrame, key: str, count: str, partitions: int | None = None) -> DataFrame:
+def group_offsets(counts: DataFrame, key: str, count: str, groups: int) -> DataFrame:
     """``key, _offset``: rows in all groups whose key sorts before this one.
 
-    ``counts`` has one row per distinct ``key`` with its row count.
+    ``counts`` has one row per distinct ``key`` (``groups`` rows) with its row
+    count. Keys are range-partitioned into pieces of at most
+    ``ROWS_PER_RANGE`` keys; inside each piece a window sums the counts of
+    the keys before it, and one total per piece goes through a second,
+    unpartitioned window over at most ``groups / ROWS_PER_RANGE + 1`` rows.
     """
-    spark = counts.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_type = counts.schema[key].dataType
-    schema = T.StructType([
-        T.StructField(key, key_type),
-        T.StructField(count, T.LongType()),
-        T.StructField("_part", T.IntegerType()),
-        T.StructField("_before", T.LongType()),
-    ])
+    pieces = max(1, math.ceil(groups / ROWS_PER_RANGE))
+    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranged = (counts.select(key, F.col(count).cast("long").alias(count))
-              .repartitionByRange(max(1, partitions), key)
-              .sortWithinPartitions(key))
-    local = stage(ranged.mapInArrow(_local_prefix(key, count), schema), "offsets")
+              .repartitionByRange(pieces, key)
+              .withColumn("_part", F.spark_partition_id()))
+    local = stage(ranged.withColumn("_before", F.coalesce(F.sum(count).over(within), F.lit(0))), "offsets")
     totals = local.groupBy("_part").agg(F.sum(count).alias("_total"))
     preceding = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition, so this window and broadcast are bounded by
-    # the partition count whatever the data size.
     base = totals.select("_part", F.coalesce(F.sum("_total").over(preceding), F.lit(0)).alias("_base"))
     return local.join(F.broadcast(base), "_part").select(key, (F.col("_base") + F.col("_before")).alias("_offset"))
 
@@ -97,8 +73,9 @@ def with_dense_rowid(rows: DataFrame, group: str, ordinal: str, name: str = "row
     since it is read once for the counts and once for the result.
     """
     counts = rows.groupBy(group).agg(F.max(ordinal).alias("_n"))
-    offsets = group_offsets(counts, group, "_n")
-    if offsets.count() <= BROADCAST_ROWS:
+    groups = counts.count()
+    offsets = group_offsets(counts, group, "_n", groups)
+    if groups <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     return (rows.join(offsets, group)
             .withColumn(name, (F.col("_offset") + F.col(ordinal)).cast("long"))

@@ -156,15 +156,16 @@ def chunk_lines(chunks: DataFrame, keep=()) -> DataFrame:
     empty member gives no rows; ``text`` loses its ``\\n`` or ``\\r\\n``.
     """
     text = F.decode(F.col("content"), "UTF-8")
-    parts = F.split(text, "\n", -1)
+    # Drop one final newline, then split: each segment is one line, and an
+    # empty member has none. No filter after the explode needs the chunk.
+    body = F.regexp_replace(text, r"\n\z", "")
+    parts = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     exploded = (chunks.filter(F.col("utf8"))
                 .select("archive", "member_index", "member", "first_line", *keep,
-                        F.posexplode(parts).alias("pos", "segment"), F.size(parts).alias("segments")))
-    return (exploded
-            .filter(~((F.col("pos") == F.col("segments") - 1) & (F.col("segment") == "")))
-            .select("archive", "member_index", "member",
-                    (F.col("first_line") + F.col("pos")).cast("long").alias("line_no"),
-                    F.regexp_replace("segment", r"\r\z", "").alias("text"), *keep))
+                        F.posexplode(parts).alias("pos", "segment")))
+    return exploded.select("archive", "member_index", "member",
+                           (F.col("first_line") + F.col("pos")).cast("long").alias("line_no"),
+                           F.regexp_replace("segment", r"\r\z", "").alias("text"), *keep)
 
 
 def read_lines(files: DataFrame, on_error: str = "skip", num_partitions: int | None = None) -> DataFrame:

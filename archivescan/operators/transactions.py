@@ -9,8 +9,10 @@ large share of the rows is never grouped on.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +68,17 @@ class CleanResult:
 
 
 def clean_transactions(raw: DataFrame, keep=()) -> CleanResult:
-    """Validate and type raw string transactions; repeats are kept."""
-    checks = validity_checks()
-    failed = F.filter(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name))
-                                for name, cond in checks.items()]), lambda c: c.isNotNull())
-    flagged = raw.withColumn("failed_columns", failed)
-    valid = flagged.filter(F.size("failed_columns") == 0).select(*typed_values(), *keep)
-    invalid = flagged.filter(F.size("failed_columns") > 0)
+    """Validate and type raw string transactions; repeats are kept.
+
+    The valid side filters on one boolean expression, so it stays in
+    whole-stage generated code; only the quarantine side lists which columns
+    failed.
+    """
+    checks = {name: F.coalesce(cond, F.lit(False)) for name, cond in validity_checks().items()}
+    ok = functools.reduce(lambda a, b: a & b, checks.values())
+    valid = raw.filter(ok).select(*typed_values(), *keep)
+    failed = F.array_compact(F.array(*[F.when(~cond, F.lit(name)) for name, cond in checks.items()]))
+    invalid = raw.filter(~ok).withColumn("failed_columns", failed)
     return CleanResult(valid, invalid)
 
 
@@ -84,16 +90,20 @@ class DedupResult:
     conflicts: DataFrame
 
 
-def dedup_transactions(typed: DataFrame, source: str | None = None) -> DedupResult:
+def dedup_transactions(typed: DataFrame, source: str | None = None, cache: bool = False) -> DedupResult:
     """Collapse exact copies per ``transaction_id``; ids whose copies differ give no row.
 
     With ``source`` naming a column, ``sources`` counts distinct sources per id.
+    ``cache=True`` keeps the per-id aggregate (memory and disk) for callers
+    that read both the unique rows and the conflicts, so the shuffle runs once.
     """
     value = F.struct(*[F.col(c) for c in TYPED_COLUMNS[1:]])
     aggs = [F.count("*").alias("copies"), F.min(value).alias("lo"), F.max(value).alias("hi")]
     if source:
         aggs += [F.min(source).alias("_src_lo"), F.max(source).alias("_src_hi")]
     grouped = typed.groupBy("transaction_id").agg(*aggs)
+    if cache:
+        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     agreeing = grouped.filter(F.col("lo") == F.col("hi"))
     columns = [F.col("transaction_id")] + [F.col(f"lo.{c}").alias(c) for c in TYPED_COLUMNS[1:]] + ["copies"]
     if source:

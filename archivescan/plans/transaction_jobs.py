@@ -31,7 +31,7 @@ def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
 
 def transactions_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """One row per agreeing transaction id; conflicting ids go to a conflicts table."""
-    result = tx.dedup_transactions(tx.clean_transactions(raw_transactions(spark, tables)).valid)
+    result = tx.dedup_transactions(tx.clean_transactions(raw_transactions(spark, tables)).valid, cache=True)
     sinks.save_table(result.conflicts, _unique_name("transactions_conflicts"),
                      path=stage_path(spark, "conflicts"))
     return result.unique
@@ -81,7 +81,7 @@ def transactions_all_sources_clean(spark: SparkSession, tables: str) -> DataFram
     cleaned = tx.clean_transactions(raw.unionByName(zipped), keep=("source",))
     sinks.save_table(cleaned.invalid, _unique_name("transactions_quarantine"),
                      path=stage_path(spark, "quarantine"))
-    result = tx.dedup_transactions(cleaned.valid, source="source")
+    result = tx.dedup_transactions(cleaned.valid, source="source", cache=True)
     sinks.save_table(result.conflicts, _unique_name("transactions_conflicts"),
                      path=stage_path(spark, "conflicts"))
     return result.unique

@@ -25,6 +25,7 @@ from pyspark.sql import SparkSession
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _lock = threading.Lock()
 _shipped: set[str] = set()
+_intermediate: list[str] = []
 
 
 def _zip_package() -> str:
@@ -80,3 +81,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one intermediate table."""
     return f"{checkpoint_root(spark)}/archivescan/{name}-{uuid.uuid4().hex}"
+
+
+def track_intermediate(path: str) -> None:
+    """Remember an intermediate folder this process wrote, for :func:`release_intermediates`."""
+    with _lock:
+        _intermediate.append(path)
+
+
+def release_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate folders this process staged; returns how many.
+
+    Only folders created by :func:`archivescan.operators.rowid.stage` in this
+    process are removed; job outputs, tables and stream checkpoints are kept.
+    DataFrames that still read those folders must not be used afterwards.
+    """
+    from pyarrow import fs
+
+    with _lock:
+        paths, _intermediate[:] = list(_intermediate), []
+    for path in paths:
+        uri = path if "://" in path else "file://" + os.path.abspath(path.removeprefix("file:"))
+        filesystem, inner = fs.FileSystem.from_uri(uri)
+        if filesystem.get_file_info(inner).type != fs.FileType.NotFound:
+            filesystem.delete_dir(inner)
+    return len(paths)

@@ -21,10 +21,14 @@ ARCHIVE_EXTENSIONS = (".zip", ".dcm")
 
 
 def as_listing(df: DataFrame) -> DataFrame:
-    """Rename ``binaryFile``'s ``modificationTime`` and drop its ``file:`` scheme."""
+    """Give a ``binaryFile`` listing the listing column names.
+
+    ``modificationTime`` becomes ``modification_time`` and local ``file:``
+    paths lose their scheme. Other tables pass through untouched, so filters
+    on ``path`` still reach their scan.
+    """
     if "modificationTime" in df.columns:
         df = df.withColumnRenamed("modificationTime", "modification_time")
-    if "path" in df.columns:
         df = df.withColumn("path", F.regexp_replace("path", r"^file:(//)?", ""))
     return df
 

@@ -27,6 +27,9 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="archivescan-tests-"))
     yield session
+    from archivescan.session import release_intermediates
+
+    release_intermediates(session)
     session.stop()
 
 
