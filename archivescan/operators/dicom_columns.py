@@ -40,8 +40,9 @@ def header_columns(instances: DataFrame, keep=()) -> DataFrame:
     ``yyyyMMdd`` date gives null.
     """
     v = F.parse_json("meta")
+    ids = ["rowid"] if "rowid" in instances.columns else []
     return instances.select(
-        "rowid", "path", *keep,
+        *ids, "path", *keep,
         clean_text(tag_value(v, "00080018")).alias("sop_instance_uid"),
         clean_text(tag_value(v, "0020000D")).alias("study_instance_uid"),
         clean_text(tag_value(v, "0020000E")).alias("series_instance_uid"),

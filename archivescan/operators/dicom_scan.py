@@ -14,7 +14,6 @@ before their values are decoded.
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,16 +115,34 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error):
         yield last
 
 
-@dataclass
 class DicomScan:
     """Result of one pass over the bytes.
 
-    ``instances``: good instances with dense ``rowid``; ``rejections``: files
-    and members the scan refused, with the reason.
+    ``rows``: good instances without row ids (``file_path, modification_time,
+    member_index, member, path, length, hash, pixel_hash, meta``), for reports
+    that never show an id; ``instances``: the same rows with the dense
+    ``rowid``, computed on first use; ``rejections``: files and members the
+    scan refused, with the reason.
     """
 
-    instances: DataFrame
-    rejections: DataFrame
+    def __init__(self, staged: DataFrame):
+        self._staged = staged
+        self._instances = None
+        self.rows = staged.filter(F.col("reason").isNull()).select(
+            "path", "meta", "file_path", F.timestamp_micros("mtime_us").alias("modification_time"),
+            "member_index", "member", "length", "hash", "pixel_hash")
+        self.rejections = staged.filter(F.col("reason").isNotNull()).select(
+            F.col("file_path").alias("path"), "member_index", "member", "reason")
+
+    @property
+    def instances(self) -> DataFrame:
+        if self._instances is None:
+            good = self._staged.filter(F.col("reason").isNull())
+            self._instances = with_dense_rowid(good, "file_path", "ordinal").select(
+                "rowid", "path", "meta", "file_path",
+                F.timestamp_micros("mtime_us").alias("modification_time"),
+                "member_index", "member", "length", "hash", "pixel_hash")
+        return self._instances
 
 
 def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "skip",
@@ -150,14 +167,7 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     rows = files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content")
     rows = spread(rows, num_partitions)
     body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error)
-    staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
-    good = staged.filter(F.col("reason").isNull())
-    instances = with_dense_rowid(good, "file_path", "ordinal").select(
-        "rowid", "path", "meta", "file_path", F.timestamp_micros("mtime_us").alias("modification_time"),
-        "member_index", "member", "length", "hash", "pixel_hash")
-    rejections = staged.filter(F.col("reason").isNotNull()).select(
-        F.col("file_path").alias("path"), "member_index", "member", "reason")
-    return DicomScan(instances, rejections)
+    return DicomScan(stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan"))
 
 
 def spread(rows: DataFrame, num_partitions: int | None) -> DataFrame:

@@ -43,8 +43,9 @@ def full_scan(spark: SparkSession, tables: str, **options) -> DicomScan:
 
 
 def header_table(scan: DicomScan) -> DataFrame:
-    return cols.header_columns(scan.instances, keep=("file_path", "modification_time", "length",
-                                                     "hash", "pixel_hash"))
+    """Header columns of the good instances, without row ids, for reports."""
+    return cols.header_columns(scan.rows, keep=("file_path", "member_index", "modification_time", "length",
+                                                "hash", "pixel_hash"))
 
 
 def _unique_name(prefix: str) -> str:
@@ -100,7 +101,7 @@ def dicom_path_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def dicom_tag_presence(spark: SparkSession, tables: str) -> DataFrame:
     dictionary = spark.read.parquet(f"{tables}/tag_dictionary.parquet")
-    return reports.tag_presence(full_scan(spark, tables).instances, dictionary)
+    return reports.tag_presence(full_scan(spark, tables).rows, dictionary)
 
 
 def dicom_ingest_table(spark: SparkSession, tables: str, table_name: str | None = None) -> DataFrame:
@@ -224,7 +225,7 @@ def dicom_instance_size_quantiles(spark: SparkSession, tables: str) -> DataFrame
 
 
 def dicom_private_tags(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.private_tags(full_scan(spark, tables).instances)
+    return reports.private_tags(full_scan(spark, tables).rows)
 
 
 def dicom_archive_skew(spark: SparkSession, tables: str) -> DataFrame:

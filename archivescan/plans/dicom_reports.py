@@ -100,7 +100,8 @@ def private_tags(instances: DataFrame) -> DataFrame:
     block holds the elements (gggg,xxyy).
     """
     elements = instances.select(
-        "rowid", F.explode(F.from_json("meta", "map<string,variant>")).alias("tag", "value"))
+        F.struct("file_path", "member_index").alias("rowid"),
+        F.explode(F.from_json("meta", "map<string,variant>")).alias("tag", "value"))
     elements = elements.filter(F.col("tag").rlike(r"^[0-9A-F]{3}[13579BDF][0-9A-F]{4}$"))
     group = F.substring("tag", 1, 4)
     element = F.substring("tag", 5, 4)
@@ -200,14 +201,14 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
 
 def instance_dedup(header: DataFrame) -> DataFrame:
-    """One row per SOP instance UID: the latest copy (ties: smallest path, then rowid)
-    and the number of copies.
+    """One row per SOP instance UID: the latest copy (ties: smallest path, then
+    position in the archive, which is row-id order) and the number of copies.
 
     The choice is a ``min`` over a struct ordering key, so it stays a plain
     aggregation whose partial results combine map-side.
     """
     key = F.struct(F.negative(F.unix_micros("modification_time")).alias("neg_time"),
-                   F.col("path"), F.col("rowid"))
+                   F.col("path"), F.col("member_index"))
     best = (header.filter(F.col("sop_instance_uid").isNotNull())
             .groupBy("sop_instance_uid")
             .agg(F.min(key).alias("k"), F.count("*").alias("copies")))
