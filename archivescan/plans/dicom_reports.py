@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archivescan.functions.dates import utc_date
 from archivescan.operators.components import connected_components, star_edges
 from archivescan.operators.dicom_columns import meta_keys
 
@@ -174,7 +175,7 @@ def patient_index(header: DataFrame) -> DataFrame:
 
 def modality_month_counts(header: DataFrame) -> DataFrame:
     """Instances and bytes per modality and arrival month (UTC)."""
-    return (header.groupBy("modality", F.trunc(F.to_date("modification_time"), "month").alias("month"))
+    return (header.groupBy("modality", F.trunc(utc_date(F.col("modification_time")), "month").alias("month"))
             .agg(F.count("*").alias("instances"), F.sum("length").cast("long").alias("bytes")))
 
 
@@ -251,7 +252,7 @@ def late_series(header: DataFrame, days: int = 30) -> DataFrame:
                   .groupBy("series_instance_uid")
                   .agg(F.min("study_date").alias("study_date"),
                        F.min("modification_time").alias("first_arrival")))
-    lag = F.datediff(F.to_date("first_arrival"), F.col("study_date"))
+    lag = F.datediff(utc_date(F.col("first_arrival")), F.col("study_date"))
     return (per_series.filter(F.col("study_date").isNotNull())
             .select("series_instance_uid", "study_date", "first_arrival", lag.cast("int").alias("lag_days"))
             .filter(F.col("lag_days") > days))
