@@ -4,6 +4,11 @@
 row per central-directory entry with its size and SHA-1. Archives that are not
 readable ZIPs give no rows; a member failing its CRC keeps its row with a null
 fingerprint. Nested archives are listed as members but never opened.
+
+A member-name pattern is applied to the central directory before anything is
+decompressed, and ``with_hash=False`` lists names and sizes without reading
+member bytes at all. ``with_content=True`` adds the member bytes for
+downstream steps; only then do member bytes leave the task.
 """
 
 from __future__ import annotations
@@ -24,17 +29,20 @@ MEMBER_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()),
     T.StructField("sha1", T.StringType()),
 ])
+CONTENT_SCHEMA = T.StructType(MEMBER_SCHEMA.fields + [T.StructField("content", T.BinaryType())])
 
 
-def _member_batches(batches, with_hash):
+def _member_batches(batches, with_hash, with_content, pattern, ignore_case):
     import hashlib
+    import re
 
     import pyarrow as pa
 
     from archivescan.functions.archive import BadArchive, BadMember, BatchWriter, open_archive, read_member
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    writer = BatchWriter(to_arrow_schema(MEMBER_SCHEMA))
+    matcher = re.compile(pattern, re.IGNORECASE if ignore_case else 0) if pattern else None
+    writer = BatchWriter(to_arrow_schema(CONTENT_SCHEMA if with_content else MEMBER_SCHEMA))
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
@@ -45,22 +53,39 @@ def _member_batches(batches, with_hash):
             except BadArchive:
                 continue
             for index, info in enumerate(archive.infolist()):
-                digest = None
-                if with_hash:
+                if matcher is not None and not matcher.match(info.filename.rsplit("/", 1)[-1]):
+                    continue
+                digest, data = None, None
+                if (with_hash or with_content) and not info.filename.endswith("/"):
                     try:
-                        digest = hashlib.sha1(read_member(archive, info)).hexdigest()
+                        data = read_member(archive, info)
+                        digest = hashlib.sha1(data).hexdigest() if with_hash else None
                     except BadMember:
-                        digest = None
-                if writer.add(archive=path, member_index=index, member=info.filename,
-                              is_dir=info.filename.endswith("/"), size=info.file_size, sha1=digest):
+                        data = None
+                elif with_hash:
+                    digest = hashlib.sha1(b"").hexdigest()
+                if writer.add(len(data) if with_content and data else 0, archive=path, member_index=index,
+                              member=info.filename, is_dir=info.filename.endswith("/"), size=info.file_size,
+                              sha1=digest, content=data if with_content else None):
                     yield writer.flush()
     last = writer.flush()
     if last is not None:
         yield last
 
 
-def expand_members(files: DataFrame, with_hash: bool = True, num_partitions: int | None = None) -> DataFrame:
-    """``archive, member_index, member, is_dir, size, sha1`` for every member of every readable ZIP."""
+def expand_members(files: DataFrame, with_hash: bool = True, num_partitions: int | None = None,
+                   member_glob: str | None = None, ignore_case: bool = True,
+                   with_content: bool = False) -> DataFrame:
+    """``archive, member_index, member, is_dir, size, sha1`` for every member of every readable ZIP.
+
+    ``member_glob`` keeps members whose last name component matches (case
+    ignored unless ``ignore_case=False``); ``member_index`` stays the position
+    in the whole central directory. ``with_content`` adds ``content``.
+    """
+    from archivescan.sources.files import glob_regex
+
     ensure_workers(files.sparkSession)
     rows = spread(files.select("path", "content"), num_partitions)
-    return rows.mapInArrow(functools.partial(_member_batches, with_hash=with_hash), MEMBER_SCHEMA)
+    body = functools.partial(_member_batches, with_hash=with_hash, with_content=with_content,
+                             pattern=glob_regex(member_glob) if member_glob else None, ignore_case=ignore_case)
+    return rows.mapInArrow(body, CONTENT_SCHEMA if with_content else MEMBER_SCHEMA)

@@ -68,9 +68,13 @@ def list_files(path: str, glob: str | None, recursive: bool, extensions=(".zip",
 
 
 def split_by_bytes(files, parts: int):
-    """At most ``parts`` contiguous groups of roughly equal total size."""
+    """At most ``parts`` contiguous groups of roughly equal total size.
+
+    No files still gives one empty group, so an empty folder reads as an
+    empty table instead of a task without a partition.
+    """
     if not files:
-        return []
+        return [FileGroup([])]
     parts = max(1, min(parts, len(files)))
     total = sum(size for _, size in files) or len(files)
     target = total / parts

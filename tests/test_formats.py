@@ -105,3 +105,10 @@ def test_split_by_bytes_never_exceeds_parts():
         groups = formats.split_by_bytes(files, parts)
         assert 1 <= len(groups) <= parts
         assert [p for g in groups for _, p in g.files] == [f for f, _ in files]
+    assert [g.files for g in formats.split_by_bytes([], 4)] == [[]]
+
+
+def test_empty_folder_reads_as_empty_table(registered):
+    empty = tempfile.mkdtemp(prefix="archivescan-empty-")
+    assert registered.read.format("zipdcm").load(empty).count() == 0
+    assert registered.read.format("Zip").load(empty).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import random
 import tempfile
 
@@ -204,3 +205,27 @@ def test_transaction_stream_counts_resent_ids_once(spark):
     got = sorted((r.card_id, str(r.transaction_date), r.transactions, r.declined, str(r.approved_amount))
                  for r in latest.collect())
     assert got == [(5, "2024-01-01", 3, 1, "11.5"), (6, "2024-03-01", 1, 0, "1.0")]
+
+
+def test_member_glob_names_only_and_content(spark):
+    archive = make_zip([("a/IM1.dcm", instance("1.1")), ("notes.txt", b"n"), ("B.DCM", instance("1.2"))])
+    files = listing(spark, [("/t/a.zip", archive)])
+    names = [(r.member_index, r.member, r.sha1) for r in
+             expand_members(files, member_glob="*.dcm", with_hash=False).orderBy("member_index").collect()]
+    assert names == [(0, "a/IM1.dcm", None), (2, "B.DCM", None)]
+    strict = expand_members(files, member_glob="*.dcm", ignore_case=False).collect()
+    assert [r.member for r in strict] == ["a/IM1.dcm"]
+    content = {r.member: bytes(r.content) for r in expand_members(files, with_content=True).collect()}
+    assert content["notes.txt"] == b"n"
+
+
+def test_remove_tags_on_stored_metadata(spark):
+    from archivescan.operators.dicom_columns import remove_tags
+
+    meta = json.dumps({"00080060": {"vr": "CS", "Value": ["CT"]}, "00100010": {"vr": "PN"},
+                       "00081140": {"vr": "SQ", "Value": [{"00100010": {"vr": "PN"}}]},
+                       "hash": "ab", "pixel_hash": "cd"}, sort_keys=True, separators=(",", ":"))
+    df = spark.createDataFrame([(meta,)], "meta string")
+    out = json.loads(df.select(remove_tags("meta", " 00100010 ,HASH").alias("m")).collect()[0].m)
+    assert set(out) == {"00080060", "00081140", "pixel_hash"}
+    assert out["00081140"]["Value"][0] == {"00100010": {"vr": "PN"}}
