@@ -77,3 +77,48 @@ class BatchWriter:
         batch = pa.RecordBatch.from_pydict(self.columns, schema=self.schema)
         self._reset()
         return batch
+
+
+LOCAL_HEADER_SIZE = 30
+STORED, DEFLATED, BZIP2 = 0, 8, 12
+
+
+def raw_member(view, info: zipfile.ZipInfo) -> bytes:
+    """The stored (still compressed) bytes of one member, sliced out of the archive buffer.
+
+    Lets a large archive hand its members to other tasks without inflating
+    them first; :func:`inflate_member` finishes the read there.
+    """
+    offset = info.header_offset
+    header = bytes(view[offset : offset + LOCAL_HEADER_SIZE])
+    if len(header) < LOCAL_HEADER_SIZE or header[:4] != b"PK\x03\x04":
+        raise BadMember("missing local file header")
+    name_length, extra_length = int.from_bytes(header[26:28], "little"), int.from_bytes(header[28:30], "little")
+    start = offset + LOCAL_HEADER_SIZE + name_length + extra_length
+    data = bytes(view[start : start + info.compress_size])
+    if len(data) != info.compress_size:
+        raise BadMember("member data is truncated")
+    return data
+
+
+def inflate_member(raw: bytes, method: int, crc: int, flags: int = 0) -> bytes:
+    """Decompress a member's stored bytes and check its CRC-32."""
+    if flags & 0x1:
+        raise BadMember("member is encrypted")
+    try:
+        if method == STORED:
+            data = raw
+        elif method == DEFLATED:
+            inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+            data = inflater.decompress(raw) + inflater.flush()
+        elif method == BZIP2:
+            import bz2
+
+            data = bz2.decompress(raw)
+        else:
+            raise BadMember(f"unsupported compression method {method}")
+    except (zlib.error, OSError, ValueError, EOFError) as exc:
+        raise BadMember(str(exc) or type(exc).__name__) from exc
+    if zlib.crc32(data) & 0xFFFFFFFF != crc:
+        raise BadMember("Bad CRC-32")
+    return data

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from archivescan.functions.dicom import DEFAULT_DROP_TAGS, normalise_tag_list
-from archivescan.operators.rowid import stage, with_dense_rowid
+from archivescan.operators.rowid import group_offsets, stage, with_dense_rowid
 from archivescan.session import ensure_workers
 
 STAGE_SCHEMA = T.StructType([
@@ -35,8 +35,17 @@ STAGE_SCHEMA = T.StructType([
     T.StructField("pixel_hash", T.StringType()),
     T.StructField("meta", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("method", T.IntegerType()),
+    T.StructField("crc", T.LongType()),
+    T.StructField("flags", T.IntegerType()),
+    T.StructField("raw", T.BinaryType()),
 ])
 
+# Archives larger than this are not parsed by the task that reads them: their
+# ``.dcm`` members are sliced out still compressed and spread over many tasks,
+# so one huge archive never becomes one straggler task.
+SPLIT_BYTES = 256 * 1024 * 1024
+
 ON_ERROR = ("skip", "fail")
 
 
@@ -44,12 +53,16 @@ class BadInputError(RuntimeError):
     """Raised by a fail-fast scan; the message names the bad file."""
 
 
-def _scan_batches(batches, drop_tags, extra_vrs, on_error):
-    """mapInArrow body: listing batches in, instance and rejection rows out."""
+def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None):
+    """mapInArrow body: listing batches in, instance and rejection rows out.
+
+    Archives above ``split_bytes`` give one pending row per ``.dcm`` member
+    instead, holding the member's stored bytes for :func:`_parse_slices`.
+    """
     import pyarrow as pa
 
     from archivescan.functions.archive import (BadArchive, BadMember, BatchWriter, is_directory,
-                                               open_archive, read_member)
+                                               open_archive, raw_member, read_member)
     from archivescan.functions.dicom import NotDicom, instance_json
 
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,10 +104,24 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error):
                     full = reject(file_path, mtime, None, None, "bad_archive", exc)
                     archive = None
                 ordinal = 0
+                split = split_bytes is not None and len(buffer) > split_bytes
                 for index, info in enumerate(archive.infolist() if archive else ()):
                     name = info.filename
                     if is_directory(name) or not name.lower().endswith(".dcm"):
                         continue
+                    if split:
+                        try:
+                            raw = raw_member(memoryview(buffer), info)
+                        except BadMember as exc:
+                            full = reject(file_path, mtime, index, name, "bad_member", exc) or full
+                            continue
+                        full = writer.add(len(raw), file_path=file_path, mtime_us=mtime, member_index=index,
+                                          member=name, path=f"{file_path}::{name}", method=info.compress_type,
+                                          crc=info.CRC, flags=info.flag_bits, raw=raw) or full
+                        if full:
+                            yield writer.flush()
+                            full = False
+                        continue
                     try:
                         data = read_member(archive, info)
                     except BadMember as exc:
@@ -115,6 +142,54 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error):
         yield last
 
 
+def _parse_slices(batches, drop_tags, extra_vrs, on_error):
+    """mapInArrow body for pending member rows: inflate, check the CRC, parse."""
+    from archivescan.functions.archive import BadMember, BatchWriter, inflate_member
+    from archivescan.functions.dicom import NotDicom, instance_json
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(STAGE_SCHEMA))
+    for batch in batches:
+        for row in batch.to_pylist():
+            keep = {k: row[k] for k in ("file_path", "mtime_us", "member_index", "member", "path")}
+            try:
+                data = inflate_member(row["raw"], row["method"], row["crc"], row["flags"])
+                text, file_hash, pixel_hash = instance_json(data, drop_tags, extra_vrs)
+            except (BadMember, NotDicom) as exc:
+                reason = "bad_member" if isinstance(exc, BadMember) else "not_dicom"
+                if on_error == "fail":
+                    raise BadInputError(f"Processing {row['file_path']} (member {row['member']}) failed: "
+                                        f"{reason}: {exc}") from exc
+                full = writer.add(**keep, reason=reason)
+            else:
+                full = writer.add(len(text), **keep, length=len(data), hash=file_hash, pixel_hash=pixel_hash,
+                                  meta=text)
+            if full:
+                yield writer.flush()
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def _member_ordinals(rows: DataFrame) -> DataFrame:
+    """Fill ``ordinal`` (1.. per file, in member order) for the good rows of split archives.
+
+    Ranks (file, member index) keys with the range-partitioned prefix sum, so
+    the members of one huge archive are numbered by many tasks, never by one
+    window over the whole file.
+    """
+    keys = rows.select(F.struct("file_path", "member_index").alias("_key"), F.lit(1).alias("_one"))
+    ranked = group_offsets(keys, "_key", "_one", keys.count())
+    ranked = ranked.select(F.col("_key.file_path").alias("file_path"),
+                           F.col("_key.member_index").alias("member_index"), "_offset")
+    starts = ranked.groupBy("file_path").agg(F.min("_offset").alias("_start"))
+    ordinals = (ranked.join(F.broadcast(starts), "file_path")
+                .select("file_path", "member_index", (F.col("_offset") - F.col("_start") + 1).cast("int")
+                        .alias("ordinal")))
+    return rows.drop("ordinal").join(ordinals, ["file_path", "member_index"]).select(*STAGE_SCHEMA.names)
+
+
 class DicomScan:
     """Result of one pass over the bytes.
 
@@ -146,7 +221,8 @@ class DicomScan:
 
 
 def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "skip",
-               num_partitions: int | None = None, extra_vrs: dict | None = None) -> DicomScan:
+               num_partitions: int | None = None, extra_vrs: dict | None = None,
+               split_bytes: int | None = SPLIT_BYTES) -> DicomScan:
     """Scan the selected listing rows: ``.dcm`` rows are instances, others are ZIP archives.
 
     ``drop_tags`` lists top-level keys removed from ``meta`` (a comma-separated
@@ -156,6 +232,10 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     rows over that many tasks (hash of the path); by default the listing's own
     partitioning is kept unless it has fewer partitions than the cluster has
     cores. ``rowid`` does not depend on it.
+
+    Archives larger than ``split_bytes`` are spread by member: the first pass
+    slices out their compressed ``.dcm`` members, which are then repartitioned
+    by (archive, member) and inflated and parsed by many tasks.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -166,8 +246,21 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     drop = normalise_tag_list(drop_tags)
     rows = files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content")
     rows = spread(rows, num_partitions)
-    body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error)
-    return DicomScan(stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan"))
+    body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error,
+                             split_bytes=split_bytes)
+    staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
+    pending = staged.filter(F.col("raw").isNotNull())
+    if split_bytes is None or not pending.select("file_path").limit(1).count():
+        return DicomScan(staged)
+    tasks = max(spark.sparkContext.defaultParallelism,
+                int(pending.agg(F.sum(F.length("raw"))).first()[0] // (64 * 1024 * 1024)) + 1)
+    parse = functools.partial(_parse_slices, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error)
+    split = stage(pending.repartition(tasks, "file_path", "member_index").mapInArrow(parse, STAGE_SCHEMA),
+                  "dicom-split")
+    good = _member_ordinals(split.filter(F.col("reason").isNull()))
+    combined = (staged.filter(F.col("raw").isNull())
+                .unionByName(good).unionByName(split.filter(F.col("reason").isNotNull())))
+    return DicomScan(combined)
 
 
 def spread(rows: DataFrame, num_partitions: int | None) -> DataFrame:

@@ -193,3 +193,16 @@ def test_provenance_split_column_helpers(spark):
     df = spark.createDataFrame([("a.zip::x::y.dcm",), ("loose.dcm",)], "path string")
     zipfile, dcmfile = dicom_reports.split_provenance("path")
     assert [tuple(r) for r in df.select(zipfile, dcmfile).collect()] == [("a.zip", "x::y.dcm"), ("loose.dcm", None)]
+
+
+def test_split_scan_matches_on_landing_table(spark, sf001, ingest_expected):
+    from archivescan.operators.dicom_scan import scan_dicom
+    from archivescan.sources.files import select_files
+
+    files = select_files(dicom_jobs.imaging_files(spark, sf001), glob="*.zip", recursive=True)
+    rows = [tuple(r) for r in ingest_rows_of(scan_dicom(files, split_bytes=50_000)).orderBy("rowid").collect()]
+    assert rows == [(i["rowid"], i["path"], i["meta"]) for i in ingest_expected[0]]
+
+
+def ingest_rows_of(scan):
+    return scan.instances.select("rowid", "path", "meta")

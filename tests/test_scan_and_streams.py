@@ -229,3 +229,23 @@ def test_remove_tags_on_stored_metadata(spark):
     out = json.loads(df.select(remove_tags("meta", " 00100010 ,HASH").alias("m")).collect()[0].m)
     assert set(out) == {"00080060", "00081140", "pixel_hash"}
     assert out["00081140"]["Value"][0] == {"00100010": {"vr": "PN"}}
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_split_archives_give_the_same_rows(spark):
+    rng = random.Random(11)
+    entries = []
+    for a in range(9):
+        members = [(f"{m:02d}.dcm", instance(f"{a}.{m}", implicit=bool(m % 2))) for m in range(rng.randint(0, 7))]
+        if a == 4:
+            members += [("dup.dcm", instance("4.x")), ("dup.dcm", instance("4.x")), ("junk.dcm", b"not dicom")]
+        entries.append((f"/s/{a}.zip", make_zip(members)))
+    entries += [("/s/crc.zip", bad_crc_zip()), ("/s/junk.zip", b"nope"), ("/s/loose.dcm", instance("9.9"))]
+    files = listing(spark, entries)
+    whole = scan_dicom(files, split_bytes=None)
+    split = scan_dicom(files, split_bytes=1, num_partitions=3)
+    assert sorted(tuple(r) for r in ingest_rows(split).collect()) == sorted(tuple(r) for r in ingest_rows(whole).collect())
+    assert sorted(tuple(r) for r in split.rejections.collect()) == sorted(tuple(r) for r in whole.rejections.collect())
+    with pytest.raises(Exception) as error:
+        ingest_rows(scan_dicom(listing(spark, [("/s/crc.zip", bad_crc_zip())]), split_bytes=1, on_error="fail")).count()
+    assert "/s/crc.zip" in str(error.value)
