@@ -42,8 +42,16 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("sha1", T.StringType()),
     T.StructField("utf8", T.BooleanType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("method", T.IntegerType()),
+    T.StructField("crc", T.LongType()),
+    T.StructField("flags", T.IntegerType()),
+    T.StructField("raw", T.BinaryType()),
 ])
 
+# Archives larger than this hand their members, still compressed, to other
+# tasks (see the DICOM scan), so one huge export is read by many tasks.
+SPLIT_BYTES = 256 * 1024 * 1024
+
 
 def _chunks(data: bytes, limit: int):
     """Split ``data`` after newlines into pieces of about ``limit`` bytes."""
@@ -61,23 +69,48 @@ def _chunks(data: bytes, limit: int):
         start = cut + 1
 
 
-def _text_batches(batches, on_error, chunk_bytes):
+def _emit_member(writer, reject, path, mtime, index, name, data, chunk_bytes):
+    """Chunk rows of one member's bytes; yields full batches."""
     import hashlib
 
-    import pyarrow as pa
-
-    from archivescan.functions.archive import (BadArchive, BadMember, BatchWriter, is_directory,
-                                               open_archive, read_member)
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    writer = BatchWriter(to_arrow_schema(CHUNK_SCHEMA))
-
+    try:
+        data.decode("utf-8")
+        utf8 = True
+    except UnicodeDecodeError as exc:
+        utf8 = False
+        if reject(path, mtime, index, name, "not_utf8", exc):
+            yield writer.flush()
+    digest = hashlib.sha1(data).hexdigest()
+    first_line = 1
+    pieces = list(_chunks(data, chunk_bytes))
+    for number, (_, piece) in enumerate(pieces):
+        full = writer.add(len(piece), archive=path, mtime_us=mtime, member_index=index, member=name,
+                          chunk=number, first_line=first_line, content=piece,
+                          last_chunk=number == len(pieces) - 1, bytes=len(data), sha1=digest, utf8=utf8)
+        first_line += piece.count(b"\n")
+        if full:
+            yield writer.flush()
+
+
+def _rejecter(writer, on_error):
     def reject(archive, mtime, index, member, reason, detail):
         if on_error == "fail":
             where = archive if member is None else f"{archive} (member {member})"
             raise BadInputError(f"Processing {where} failed: {reason}: {detail}")
         return writer.add(archive=archive, mtime_us=mtime, member_index=index, member=member, reason=reason)
 
+    return reject
+
+
+def _text_batches(batches, on_error, chunk_bytes, split_bytes=None):
+    import pyarrow as pa
+
+    from archivescan.functions.archive import (BadArchive, BadMember, BatchWriter, is_directory,
+                                               open_archive, raw_member, read_member)
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(CHUNK_SCHEMA))
+    reject = _rejecter(writer, on_error)
     for batch in batches:
         paths = batch.column("path").to_pylist()
         mtimes = batch.column("mtime_us").to_pylist()
@@ -91,33 +124,46 @@ def _text_batches(batches, on_error, chunk_bytes):
                 if reject(path, mtime, None, None, "bad_archive", exc):
                     yield writer.flush()
                 continue
+            split = split_bytes is not None and len(buffer) > split_bytes
             for index, info in enumerate(archive.infolist()):
                 if is_directory(info.filename):
                     continue
                 try:
+                    if split:
+                        raw = raw_member(memoryview(buffer), info)
+                        if writer.add(len(raw), archive=path, mtime_us=mtime, member_index=index,
+                                      member=info.filename, method=info.compress_type, crc=info.CRC,
+                                      flags=info.flag_bits, raw=raw):
+                            yield writer.flush()
+                        continue
                     data = read_member(archive, info)
                 except BadMember as exc:
                     if reject(path, mtime, index, info.filename, "bad_member", exc):
                         yield writer.flush()
                     continue
-                try:
-                    data.decode("utf-8")
-                    utf8 = True
-                except UnicodeDecodeError as exc:
-                    utf8 = False
-                    if reject(path, mtime, index, info.filename, "not_utf8", exc):
-                        yield writer.flush()
-                digest = hashlib.sha1(data).hexdigest()
-                first_line = 1
-                pieces = list(_chunks(data, chunk_bytes))
-                for number, (_, piece) in enumerate(pieces):
-                    full = writer.add(len(piece), archive=path, mtime_us=mtime, member_index=index,
-                                      member=info.filename, chunk=number, first_line=first_line,
-                                      content=piece, last_chunk=number == len(pieces) - 1,
-                                      bytes=len(data), sha1=digest, utf8=utf8)
-                    first_line += piece.count(b"\n")
-                    if full:
-                        yield writer.flush()
+                yield from _emit_member(writer, reject, path, mtime, index, info.filename, data, chunk_bytes)
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def _text_slices(batches, on_error, chunk_bytes):
+    """Second pass for split archives: inflate each member and emit its chunks."""
+    from archivescan.functions.archive import BadMember, BatchWriter, inflate_member
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(CHUNK_SCHEMA))
+    reject = _rejecter(writer, on_error)
+    for batch in batches:
+        for row in batch.to_pylist():
+            try:
+                data = inflate_member(row["raw"], row["method"], row["crc"], row["flags"])
+            except BadMember as exc:
+                if reject(row["archive"], row["mtime_us"], row["member_index"], row["member"], "bad_member", exc):
+                    yield writer.flush()
+                continue
+            yield from _emit_member(writer, reject, row["archive"], row["mtime_us"], row["member_index"],
+                                    row["member"], data, chunk_bytes)
     last = writer.flush()
     if last is not None:
         yield last
@@ -132,8 +178,12 @@ class TextScan:
 
 
 def scan_text(files: DataFrame, on_error: str = "skip", num_partitions: int | None = None,
-              chunk_bytes: int = CHUNK_BYTES) -> TextScan:
-    """Expand text archives once; both the lines and the reports read the staged result."""
+              chunk_bytes: int = CHUNK_BYTES, split_bytes: int | None = SPLIT_BYTES) -> TextScan:
+    """Expand text archives once; both the lines and the reports read the staged result.
+
+    Archives larger than ``split_bytes`` are read by member in a second,
+    repartitioned pass.
+    """
     if on_error not in ("skip", "fail"):
         raise ValueError("on_error must be 'skip' or 'fail'")
     if num_partitions is not None and int(num_partitions) < 1:
@@ -141,8 +191,17 @@ def scan_text(files: DataFrame, on_error: str = "skip", num_partitions: int | No
     ensure_workers(files.sparkSession)
     rows = spread(files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content"),
                   num_partitions)
-    body = functools.partial(_text_batches, on_error=on_error, chunk_bytes=chunk_bytes)
+    body = functools.partial(_text_batches, on_error=on_error, chunk_bytes=chunk_bytes, split_bytes=split_bytes)
     staged = stage(rows.mapInArrow(body, CHUNK_SCHEMA), "text-scan")
+    pending = staged.filter(F.col("raw").isNotNull())
+    if split_bytes is not None and pending.select("archive").limit(1).count():
+        spark = files.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism,
+                    int(pending.agg(F.sum(F.length("raw"))).first()[0] // (64 * 1024 * 1024)) + 1)
+        second = functools.partial(_text_slices, on_error=on_error, chunk_bytes=chunk_bytes)
+        split = stage(pending.repartition(tasks, "archive", "member_index").mapInArrow(second, CHUNK_SCHEMA),
+                      "text-split")
+        staged = staged.filter(F.col("raw").isNull()).unionByName(split)
     chunks = staged.filter(F.col("chunk").isNotNull())
     rejections = staged.filter(F.col("reason").isNotNull()).select(
         F.col("archive").alias("path"), "member_index", "member", "reason")

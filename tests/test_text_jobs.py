@@ -115,3 +115,20 @@ def test_lines_do_not_depend_on_partitions(spark, sf001):
     one = sorted(tuple(r) for r in text.read_lines(files, num_partitions=1).collect())
     many = sorted(tuple(r) for r in text.read_lines(files, num_partitions=5).collect())
     assert one == many
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_split_archives_give_the_same_lines(spark, sf001):
+    files = text_jobs.text_files(spark, sf001)
+    whole = text.scan_text(files, split_bytes=None)
+    split = text.scan_text(files, split_bytes=1)
+    assert sorted(tuple(r) for r in text.chunk_lines(split.chunks).collect()) == \
+        sorted(tuple(r) for r in text.chunk_lines(whole.chunks).collect())
+    assert sorted(tuple(r) for r in text.member_stats(split.chunks).collect()) == \
+        sorted(tuple(r) for r in text.member_stats(whole.chunks).collect())
+    key = lambda r: (r[0], r[1] if r[1] is not None else -1)
+    assert sorted((tuple(r) for r in split.rejections.collect()), key=key) == \
+        sorted((tuple(r) for r in whole.rejections.collect()), key=key)
+    edge = listing(spark, [("/x/a.zip", make_zip(EDGE_MEMBERS))])
+    assert sorted(tuple(r) for r in text.chunk_lines(text.scan_text(edge, split_bytes=1, chunk_bytes=8).chunks)
+                  .collect()) == sorted(tuple(r) for r in text.chunk_lines(text.scan_text(edge).chunks).collect())
