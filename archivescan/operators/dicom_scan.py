@@ -53,11 +53,13 @@ class BadInputError(RuntimeError):
     """Raised by a fail-fast scan; the message names the bad file."""
 
 
-def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None):
+def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None, pending=None):
     """mapInArrow body: listing batches in, instance and rejection rows out.
 
     Archives above ``split_bytes`` give one pending row per ``.dcm`` member
-    instead, holding the member's stored bytes for :func:`_parse_slices`.
+    instead, holding the member's stored bytes for :func:`_parse_slices`; the
+    ``pending`` accumulator counts them, so the driver learns without another
+    job whether a second pass is needed.
     """
     import pyarrow as pa
 
@@ -118,6 +120,8 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None):
                         full = writer.add(len(raw), file_path=file_path, mtime_us=mtime, member_index=index,
                                           member=name, path=f"{file_path}::{name}", method=info.compress_type,
                                           crc=info.CRC, flags=info.flag_bits, raw=raw) or full
+                        if pending is not None:
+                            pending.add(1)
                         if full:
                             yield writer.flush()
                             full = False
@@ -246,12 +250,13 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     drop = normalise_tag_list(drop_tags)
     rows = files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content")
     rows = spread(rows, num_partitions)
+    counter = spark.sparkContext.accumulator(0)
     body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error,
-                             split_bytes=split_bytes)
+                             split_bytes=split_bytes, pending=counter)
     staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
-    pending = staged.filter(F.col("raw").isNotNull())
-    if split_bytes is None or not pending.select("file_path").limit(1).count():
+    if split_bytes is None or counter.value == 0:
         return DicomScan(staged)
+    pending = staged.filter(F.col("raw").isNotNull())
     tasks = max(spark.sparkContext.defaultParallelism,
                 int(pending.agg(F.sum(F.length("raw"))).first()[0] // (64 * 1024 * 1024)) + 1)
     parse = functools.partial(_parse_slices, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error)

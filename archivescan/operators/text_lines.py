@@ -102,7 +102,7 @@ def _rejecter(writer, on_error):
     return reject
 
 
-def _text_batches(batches, on_error, chunk_bytes, split_bytes=None):
+def _text_batches(batches, on_error, chunk_bytes, split_bytes=None, pending=None):
     import pyarrow as pa
 
     from archivescan.functions.archive import (BadArchive, BadMember, BatchWriter, is_directory,
@@ -131,6 +131,8 @@ def _text_batches(batches, on_error, chunk_bytes, split_bytes=None):
                 try:
                     if split:
                         raw = raw_member(memoryview(buffer), info)
+                        if pending is not None:
+                            pending.add(1)
                         if writer.add(len(raw), archive=path, mtime_us=mtime, member_index=index,
                                       member=info.filename, method=info.compress_type, crc=info.CRC,
                                       flags=info.flag_bits, raw=raw):
@@ -191,11 +193,13 @@ def scan_text(files: DataFrame, on_error: str = "skip", num_partitions: int | No
     ensure_workers(files.sparkSession)
     rows = spread(files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content"),
                   num_partitions)
-    body = functools.partial(_text_batches, on_error=on_error, chunk_bytes=chunk_bytes, split_bytes=split_bytes)
+    spark = files.sparkSession
+    counter = spark.sparkContext.accumulator(0)
+    body = functools.partial(_text_batches, on_error=on_error, chunk_bytes=chunk_bytes, split_bytes=split_bytes,
+                             pending=counter)
     staged = stage(rows.mapInArrow(body, CHUNK_SCHEMA), "text-scan")
-    pending = staged.filter(F.col("raw").isNotNull())
-    if split_bytes is not None and pending.select("archive").limit(1).count():
-        spark = files.sparkSession
+    if split_bytes is not None and counter.value > 0:
+        pending = staged.filter(F.col("raw").isNotNull())
         tasks = max(spark.sparkContext.defaultParallelism,
                     int(pending.agg(F.sum(F.length("raw"))).first()[0] // (64 * 1024 * 1024)) + 1)
         second = functools.partial(_text_slices, on_error=on_error, chunk_bytes=chunk_bytes)
