@@ -1,4 +1,4 @@
-"""Plain-Python reference results, computed row by row without Spark.
+"""Plain-Python expected results, computed row by row without Spark.
 
 Slow and single-machine on purpose: each helper states a job's result in the
 most direct way, so tests can compare the distributed plan against it on

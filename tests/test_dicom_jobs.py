@@ -1,4 +1,4 @@
-"""DICOM jobs on the landing tables against the plain-Python reference."""
+"""DICOM jobs on the landing tables against plain-Python expected results."""
 
 from __future__ import annotations
 

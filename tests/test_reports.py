@@ -1,4 +1,4 @@
-"""DICOM reports at the largest scale against the plain-Python reference."""
+"""DICOM reports at the largest scale against plain-Python expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Zipped-text jobs against the plain-Python reference, plus hand-made edge cases."""
+"""Zipped-text jobs against plain-Python expected results, plus hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -19,17 +19,17 @@ def files(sf001):
     return [r for r in rows if brute.glob_match(r["path"], "*.zip")]
 
 
-def test_lines_match_reference(spark, sf001, files):
+def test_lines_match_expected(spark, sf001, files):
     got = sorted(tuple(r) for r in text_jobs.zip_text_lines(spark, sf001).collect())
     assert got == sorted(brute.text_lines(files))
 
 
-def test_member_stats_match_reference(spark, sf001, files):
+def test_member_stats_match_expected(spark, sf001, files):
     got = sorted(tuple(r) for r in text_jobs.zip_text_member_stats(spark, sf001).collect())
     assert got == sorted(brute.member_stats(files))
 
 
-def test_bad_members_match_reference(spark, sf001, files):
+def test_bad_members_match_expected(spark, sf001, files):
     got = sorted(tuple(r) for r in text_jobs.zip_text_bad_members(spark, sf001).collect())
     want = brute.text_members(files)[1]
     assert got == sorted(want, key=lambda r: (r[0], r[1] if r[1] is not None else -1))
@@ -88,7 +88,7 @@ EDGE_MEMBERS = [
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
-def test_edge_cases_against_reference(spark):
+def test_edge_cases_against_expected(spark):
     data = make_zip(EDGE_MEMBERS)
     df = listing(spark, [("/x/a.zip", data), ("/x/broken.zip", b"not a zip")])
     scan = text.scan_text(df, chunk_bytes=8)
