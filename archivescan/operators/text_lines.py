@@ -212,11 +212,12 @@ def scan_text(files: DataFrame, on_error: str = "skip", num_partitions: int | No
     return TextScan(chunks, rejections)
 
 
-def chunk_lines(chunks: DataFrame, keep=()) -> DataFrame:
+def chunk_lines(chunks: DataFrame, keep=(), keep_newline: bool = False) -> DataFrame:
     """``archive, member_index, member, line_no, text`` from UTF-8 chunks.
 
     A member splits after each ``\\n``; a last unterminated line counts; an
-    empty member gives no rows; ``text`` loses its ``\\n`` or ``\\r\\n``.
+    empty member gives no rows; ``text`` loses its ``\\n`` or ``\\r\\n`` unless
+    ``keep_newline`` is set, in which case each line keeps its terminator.
     """
     text = F.decode(F.col("content"), "UTF-8")
     # Drop one final newline, then split: each segment is one line, and an
@@ -225,15 +226,23 @@ def chunk_lines(chunks: DataFrame, keep=()) -> DataFrame:
     parts = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     exploded = (chunks.filter(F.col("utf8"))
                 .select("archive", "member_index", "member", "first_line", *keep,
+                        F.size(parts).alias("_segments"),
+                        (F.col("last_chunk") & ~text.endswith("\n")).alias("_open_tail"),
                         F.posexplode(parts).alias("pos", "segment")))
+    if keep_newline:
+        tail = F.col("_open_tail") & (F.col("pos") == F.col("_segments") - 1)
+        line = F.when(tail, F.col("segment")).otherwise(F.concat(F.col("segment"), F.lit("\n")))
+    else:
+        line = F.regexp_replace("segment", r"\r\z", "")
     return exploded.select("archive", "member_index", "member",
                            (F.col("first_line") + F.col("pos")).cast("long").alias("line_no"),
-                           F.regexp_replace("segment", r"\r\z", "").alias("text"), *keep)
+                           line.alias("text"), *keep)
 
 
-def read_lines(files: DataFrame, on_error: str = "skip", num_partitions: int | None = None) -> DataFrame:
+def read_lines(files: DataFrame, on_error: str = "skip", num_partitions: int | None = None,
+               keep_newline: bool = False) -> DataFrame:
     """Lines of every member of every archive in ``files``."""
-    return chunk_lines(scan_text(files, on_error, num_partitions).chunks)
+    return chunk_lines(scan_text(files, on_error, num_partitions).chunks, keep_newline=keep_newline)
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:

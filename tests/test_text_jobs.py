@@ -132,3 +132,14 @@ def test_split_archives_give_the_same_lines(spark, sf001):
     edge = listing(spark, [("/x/a.zip", make_zip(EDGE_MEMBERS))])
     assert sorted(tuple(r) for r in text.chunk_lines(text.scan_text(edge, split_bytes=1, chunk_bytes=8).chunks)
                   .collect()) == sorted(tuple(r) for r in text.chunk_lines(text.scan_text(edge).chunks).collect())
+
+
+def test_keep_newline_rejoins_member_bytes(spark):
+    members = [("a.txt", b"one\r\ntwo\n\nlast"), ("b.txt", b"x\n"), ("c.txt", b"")]
+    df = listing(spark, [("/x/k.zip", make_zip(members))])
+    for chunk_bytes in (4, 1 << 20):
+        lines = text.chunk_lines(text.scan_text(df, chunk_bytes=chunk_bytes).chunks, keep_newline=True)
+        rejoined = {}
+        for row in lines.orderBy("member", "line_no").collect():
+            rejoined[row.member] = rejoined.get(row.member, "") + row.text
+        assert rejoined == {"a.txt": "one\r\ntwo\n\nlast", "b.txt": "x\n"}
