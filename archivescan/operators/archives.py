@@ -89,3 +89,45 @@ def expand_members(files: DataFrame, with_hash: bool = True, num_partitions: int
     body = functools.partial(_member_batches, with_hash=with_hash, with_content=with_content,
                              pattern=glob_regex(member_glob) if member_glob else None, ignore_case=ignore_case)
     return rows.mapInArrow(body, CONTENT_SCHEMA if with_content else MEMBER_SCHEMA)
+
+
+NESTED_SCHEMA = T.StructType([
+    T.StructField("archive", T.StringType()),
+    T.StructField("member_index", T.IntegerType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("nested_members", T.IntegerType()),
+])
+
+
+def _nested_batches(batches):
+    import pyarrow as pa
+
+    from archivescan.functions.archive import BadArchive, BatchWriter, open_archive
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(NESTED_SCHEMA))
+    for batch in batches:
+        for row in batch.to_pylist():
+            try:
+                count = len(open_archive(pa.py_buffer(row["content"])).infolist()) if row["content"] is not None \
+                    else None
+            except BadArchive:
+                count = None
+            if writer.add(archive=row["archive"], member_index=row["member_index"], member=row["member"],
+                          size=row["size"], nested_members=count):
+                yield writer.flush()
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def nested_archives(files: DataFrame) -> DataFrame:
+    """Members that are themselves ZIP archives (by name, any case), with their own entry count.
+
+    One level deep: the nested archive's central directory is read, nothing
+    inside it is opened. ``nested_members`` is null when the member is not a
+    readable ZIP or fails its CRC.
+    """
+    members = expand_members(files, with_hash=False, member_glob="*.zip", with_content=True)
+    return members.filter(~members.is_dir).mapInArrow(_nested_batches, NESTED_SCHEMA)

@@ -102,15 +102,3 @@ def remove_tags(meta: Column | str, tags) -> Column:
     parsed = F.from_json(F.col(meta) if isinstance(meta, str) else meta, "map<string,variant>")
     kept = F.map_filter(parsed, lambda k, _: ~F.array_contains(listed, k))
     return F.to_json(kept)
-
-
-def json_query_columns(table: DataFrame) -> DataFrame:
-    """Attributes read by JSON path from a stored metadata table."""
-    return table.select(
-        "rowid",
-        F.get_json_object("meta", "$.00080060.Value[0]").alias("modality"),
-        F.get_json_object("meta", "$.00100020.Value[0]").alias("patient_id"),
-        F.get_json_object("meta", "$.00280010.Value[0]").cast("int").alias("rows"),
-        F.get_json_object("meta", "$.hash").alias("hash"),
-        F.get_json_object("meta", "$.pixel_hash").alias("pixel_hash"),
-    )

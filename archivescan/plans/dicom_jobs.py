@@ -283,6 +283,18 @@ def dicom_archive_overlap_clusters(spark: SparkSession, tables: str) -> DataFram
     return reports.archive_overlap_clusters(header_table(full_scan(spark, tables)))
 
 
+def dicom_reexport_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Instances delivered in several versions with different bytes."""
+    return reports.reexport_conflicts(header_table(full_scan(spark, tables)))
+
+
+def zip_nested_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """ZIP archives stored inside imaging archives, with their own entry counts."""
+    from archivescan.operators.archives import nested_archives
+
+    return nested_archives(imaging_files(spark, tables).filter(extension_is("path", ".zip")))
+
+
 def dicom_header_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Instances with missing identifiers or invalid dates, also written as a quarantine table."""
     flagged = cols.header_problems(full_scan(spark, tables).instances)

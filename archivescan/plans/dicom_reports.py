@@ -189,6 +189,21 @@ def duplicate_pixels(header: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
+def reexport_conflicts(header: DataFrame) -> DataFrame:
+    """SOP instance UIDs stored more than once whose copies differ in bytes.
+
+    Exact re-exports and re-downloads share the file hash and are left out;
+    what remains are instances whose stored versions disagree. ``paths`` lists
+    every copy, sorted.
+    """
+    return (header.filter(F.col("sop_instance_uid").isNotNull())
+            .groupBy("sop_instance_uid")
+            .agg(F.count("*").alias("copies"),
+                 F.count_distinct("hash").alias("versions"),
+                 F.array_sort(F.collect_list("path")).alias("paths"))
+            .filter(F.col("versions") > 1))
+
+
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Files delivered more than once with identical bytes (SHA-1 of the content)."""
     return (files.filter(F.col("length") > 0)

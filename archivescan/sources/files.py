@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LISTING_COLUMNS = ("path", "modification_time", "length", "content")
 ARCHIVE_EXTENSIONS = (".zip", ".dcm")
 
 

@@ -220,3 +220,38 @@ def test_repeated_incremental_run_is_a_no_op(spark, sf001):
     assert incremental_ingest(files, table) == 0
     after = sorted(tuple(r) for r in spark.read.parquet(table).select("rowid", "path", "meta").collect())
     assert first == len(before) and before == after
+
+
+def test_reexport_conflicts(spark, sf001, full_expected):
+    copies = collections.defaultdict(list)
+    for i in full_expected[0]:
+        uid = brute.header(i)["sop_instance_uid"]
+        if uid:
+            copies[uid].append(i)
+    want = {uid: (len(v), len({i["hash"] for i in v}), sorted(i["path"] for i in v))
+            for uid, v in copies.items() if len({i["hash"] for i in v}) > 1}
+    got = {r.sop_instance_uid: (r.copies, r.versions, r.paths)
+           for r in dicom_jobs.dicom_reexport_conflicts(spark, sf001).collect()}
+    assert got == want
+
+
+def test_nested_archives(spark, sf001, files):
+    import io
+    import zipfile
+
+    want = set()
+    for row in files:
+        if not row["path"].lower().endswith(".zip"):
+            continue
+        archive = brute.open_zip(row["content"] or b"")
+        if archive is None:
+            continue
+        for index, info in enumerate(archive.infolist()):
+            if info.filename.lower().endswith(".zip") and not info.filename.endswith("/"):
+                try:
+                    count = len(zipfile.ZipFile(io.BytesIO(archive.read(info))).infolist())
+                except Exception:
+                    count = None
+                want.add((row["path"], index, info.filename, info.file_size, count))
+    got = {tuple(r) for r in dicom_jobs.zip_nested_archives(spark, sf001).collect()}
+    assert got == want
