@@ -3,6 +3,7 @@ read its members, and collect output rows into bounded Arrow batches."""
 
 from __future__ import annotations
 
+import io
 import zipfile
 import zlib
 
@@ -122,3 +123,65 @@ def inflate_member(raw: bytes, method: int, crc: int, flags: int = 0) -> bytes:
     if zlib.crc32(data) & 0xFFFFFFFF != crc:
         raise BadMember("Bad CRC-32")
     return data
+
+
+def open_path(path: str):
+    """A seekable file object for ``path`` on the local disk or a ``pyarrow.fs`` store.
+
+    Plain paths and ``file:`` URIs are local; ``s3a://`` is read as ``s3://``;
+    other URIs (``hdfs://``, ``gs://``, ``s3://``) go through
+    ``pyarrow.fs.FileSystem.from_uri``. Only the byte ranges a reader asks for
+    are fetched, so a ZIP's central directory and single members can be read
+    without loading the archive.
+    """
+    from pyarrow import fs
+
+    if path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
+    if "://" in path and not path.startswith("file://"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        inner = path[len("file://"):] if path.startswith("file://") else path
+        inner = inner[len("file:"):] if inner.startswith("file:") else inner
+        filesystem = fs.LocalFileSystem()
+    return filesystem.open_input_file(inner)
+
+
+class _SeekableFile(io.RawIOBase):
+    """A pyarrow file as a raw stream whose bad seeks raise ``OSError``, as
+    ``zipfile`` expects when it probes before the start of a small file."""
+
+    def __init__(self, handle):
+        self._handle = handle
+
+    def readable(self):
+        return True
+
+    def seekable(self):
+        return True
+
+    def seek(self, offset, whence=0):
+        try:
+            return self._handle.seek(offset, whence)
+        except Exception as exc:
+            raise OSError(str(exc)) from exc
+
+    def tell(self):
+        return self._handle.tell()
+
+    def readinto(self, buffer):
+        data = self._handle.read(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self):
+        self._handle.close()
+        super().close()
+
+
+def open_archive_at(path: str) -> zipfile.ZipFile:
+    """Open a ZIP by path, reading only its central directory."""
+    try:
+        return zipfile.ZipFile(io.BufferedReader(_SeekableFile(open_path(path))))
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError, OSError, IndexError) as exc:
+        raise BadArchive(str(exc) or type(exc).__name__) from exc

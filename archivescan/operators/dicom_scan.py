@@ -183,15 +183,18 @@ def _member_ordinals(rows: DataFrame) -> DataFrame:
     the members of one huge archive are numbered by many tasks, never by one
     window over the whole file.
     """
-    keys = rows.select(F.struct("file_path", "member_index").alias("_key"), F.lit(1).alias("_one"))
+    # A loose file has no member index; -1 keeps it a usable join key.
+    index = F.coalesce(F.col("member_index"), F.lit(-1)).alias("_index")
+    keys = rows.select(F.struct("file_path", index).alias("_key"), F.lit(1).alias("_one"))
     ranked = group_offsets(keys, "_key", "_one", keys.count())
-    ranked = ranked.select(F.col("_key.file_path").alias("file_path"),
-                           F.col("_key.member_index").alias("member_index"), "_offset")
+    ranked = ranked.select(F.col("_key.file_path").alias("file_path"), F.col("_key._index").alias("_index"),
+                           "_offset")
     starts = ranked.groupBy("file_path").agg(F.min("_offset").alias("_start"))
     ordinals = (ranked.join(F.broadcast(starts), "file_path")
-                .select("file_path", "member_index", (F.col("_offset") - F.col("_start") + 1).cast("int")
+                .select("file_path", "_index", (F.col("_offset") - F.col("_start") + 1).cast("int")
                         .alias("ordinal")))
-    return rows.drop("ordinal").join(ordinals, ["file_path", "member_index"]).select(*STAGE_SCHEMA.names)
+    return (rows.drop("ordinal").withColumn("_index", index).join(ordinals, ["file_path", "_index"])
+            .select(*STAGE_SCHEMA.names))
 
 
 class DicomScan:
@@ -268,6 +271,126 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     return DicomScan(combined)
 
 
+MEMBER_ROWS = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("mtime_us", T.LongType()),
+    T.StructField("member_index", T.IntegerType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("stored", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def _list_members(batches, on_error):
+    """Path mode, first pass: one row per ``.dcm`` member from each archive's central directory."""
+    from archivescan.functions.archive import BadArchive, BatchWriter, is_directory, open_archive_at
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(MEMBER_ROWS))
+    for batch in batches:
+        for row in batch.to_pylist():
+            path, mtime = row["path"], row["mtime_us"]
+            if path.lower().endswith(".dcm"):
+                full = writer.add(file_path=path, mtime_us=mtime, stored=row["length"])
+            else:
+                try:
+                    archive = open_archive_at(path)
+                except BadArchive as exc:
+                    if on_error == "fail":
+                        raise BadInputError(f"Processing {path} failed: bad_archive: {exc}") from exc
+                    full = writer.add(file_path=path, mtime_us=mtime, reason="bad_archive")
+                else:
+                    full = False
+                    for index, info in enumerate(archive.infolist()):
+                        if is_directory(info.filename) or not info.filename.lower().endswith(".dcm"):
+                            continue
+                        full = writer.add(file_path=path, mtime_us=mtime, member_index=index, member=info.filename,
+                                          stored=info.compress_size) or full
+            if full:
+                yield writer.flush()
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def _read_members(batches, drop_tags, extra_vrs, on_error):
+    """Path mode, second pass: read the listed members from storage and parse them."""
+    from archivescan.functions.archive import (BadArchive, BadMember, BatchWriter, open_archive_at, open_path,
+                                               read_member)
+    from archivescan.functions.dicom import NotDicom, instance_json
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(STAGE_SCHEMA))
+    archives = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            path, index, name = row["file_path"], row["member_index"], row["member"]
+            keep = {"file_path": path, "mtime_us": row["mtime_us"], "member_index": index, "member": name,
+                    "path": path if name is None else f"{path}::{name}"}
+            try:
+                if name is None:
+                    with open_path(path) as handle:
+                        data = handle.read()
+                else:
+                    if path not in archives:
+                        archives.clear()
+                        archives[path] = open_archive_at(path)
+                    data = read_member(archives[path], archives[path].infolist()[index])
+                text, file_hash, pixel_hash = instance_json(data, drop_tags, extra_vrs)
+            except (BadArchive, BadMember, NotDicom) as exc:
+                reason = ("not_dicom" if isinstance(exc, NotDicom) else
+                          "bad_member" if isinstance(exc, BadMember) else "bad_archive")
+                if on_error == "fail":
+                    where = path if name is None else f"{path} (member {name})"
+                    raise BadInputError(f"Processing {where} failed: {reason}: {exc}") from exc
+                full = writer.add(**keep, reason=reason)
+            else:
+                full = writer.add(len(text), **keep, length=len(data), hash=file_hash, pixel_hash=pixel_hash,
+                                  meta=text)
+            if full:
+                yield writer.flush()
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def scan_dicom_paths(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "skip",
+                     task_bytes: int = 64 * 1024 * 1024, extra_vrs: dict | None = None) -> DicomScan:
+    """The DICOM scan for a listing without ``content``: tasks read files from storage by path.
+
+    The first pass reads each archive's central directory (a few KB to MB) and
+    lists its ``.dcm`` members; member rows, which carry no bytes, are spread
+    over about ``total stored bytes / task_bytes`` tasks by (archive, member),
+    and each task reads only its members' byte ranges. No file content passes
+    through the JVM, archives beyond 2 GiB work, and one huge archive is read
+    by many tasks. Results equal :func:`scan_dicom` on the same files.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    spark = files.sparkSession
+    ensure_workers(spark)
+    drop = normalise_tag_list(drop_tags)
+    listed = files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "length")
+    listed = spread(listed, None)
+    members = stage(listed.mapInArrow(functools.partial(_list_members, on_error=on_error), MEMBER_ROWS),
+                    "dicom-members")
+    good = members.filter(F.col("reason").isNull())
+    stored = good.agg(F.sum("stored")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(stored // task_bytes) + 1)
+    read = functools.partial(_read_members, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error)
+    parsed = stage(good.repartition(tasks, "file_path", "member_index")
+                   .sortWithinPartitions("file_path", "member_index")
+                   .mapInArrow(read, STAGE_SCHEMA), "dicom-paths")
+    bad_files = (members.filter(F.col("reason").isNotNull())
+                 .select(*[F.col(c) if c in MEMBER_ROWS.names and c != "stored" else F.lit(None)
+                           .cast(STAGE_SCHEMA[c].dataType).alias(c) for c in STAGE_SCHEMA.names]))
+    bad_files = bad_files.withColumn("path", F.col("file_path"))
+    instances = _member_ordinals(parsed.filter(F.col("reason").isNull()))
+    return DicomScan(instances.unionByName(parsed.filter(F.col("reason").isNotNull())).unionByName(bad_files))
+
+
 def spread(rows: DataFrame, num_partitions: int | None) -> DataFrame:
     """Repartition file rows by path when asked, or when the input has too few
     partitions to keep the cluster busy (a listing table stored as one file)."""

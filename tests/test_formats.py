@@ -112,3 +112,28 @@ def test_empty_folder_reads_as_empty_table(registered):
     empty = tempfile.mkdtemp(prefix="archivescan-empty-")
     assert registered.read.format("zipdcm").load(empty).count() == 0
     assert registered.read.format("Zip").load(empty).count() == 0
+
+
+def test_path_mode_scan_matches_content_scan(spark, tree, sf001):
+    import pyarrow.parquet as pq
+
+    from archivescan.operators.dicom_scan import scan_dicom_paths
+
+    root = tempfile.mkdtemp(prefix="archivescan-landing-tree-")
+    for row in pq.read_table(f"{sf001}/dicom_files.parquet").to_pylist():
+        target = root + row["path"]
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(row["content"])
+    for glob in ("*.zip", "*.dcm"):
+        listing = read_file_tree(spark, root, glob)
+        by_content = scan_dicom(listing)
+        by_path = scan_dicom_paths(listing.drop("content"), task_bytes=20_000)
+        assert sorted(tuple(r) for r in ingest_rows(by_path).collect()) == \
+            sorted(tuple(r) for r in ingest_rows(by_content).collect())
+        key = lambda r: (r[0], r[1] if r[1] is not None else -1)
+        assert sorted((tuple(r) for r in by_path.rejections.collect()), key=key) == \
+            sorted((tuple(r) for r in by_content.rejections.collect()), key=key)
+    with pytest.raises(Exception) as error:
+        ingest_rows(scan_dicom_paths(read_file_tree(spark, tree, "*.zip").drop("content"), on_error="fail")).count()
+    assert "bad.zip" in str(error.value)
