@@ -291,3 +291,95 @@ def duplicate_members(chunks: DataFrame) -> DataFrame:
 def grep_lines(lines: DataFrame, literal: str) -> DataFrame:
     """Lines containing ``literal`` (case-sensitive, no pattern syntax)."""
     return lines.filter(F.instr(F.col("text"), literal) > 0)
+
+
+TEXT_MEMBER_ROWS = T.StructType([
+    T.StructField("archive", T.StringType()),
+    T.StructField("mtime_us", T.LongType()),
+    T.StructField("member_index", T.IntegerType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("stored", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def _list_text_members(batches, on_error):
+    """Path mode, first pass: one row per non-directory member, from the central directory."""
+    from archivescan.functions.archive import BadArchive, BatchWriter, is_directory, open_archive_at
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(TEXT_MEMBER_ROWS))
+    for batch in batches:
+        for row in batch.to_pylist():
+            try:
+                archive = open_archive_at(row["path"])
+            except BadArchive as exc:
+                if on_error == "fail":
+                    raise BadInputError(f"Processing {row['path']} failed: bad_archive: {exc}") from exc
+                if writer.add(archive=row["path"], mtime_us=row["mtime_us"], reason="bad_archive"):
+                    yield writer.flush()
+                continue
+            for index, info in enumerate(archive.infolist()):
+                if is_directory(info.filename):
+                    continue
+                if writer.add(archive=row["path"], mtime_us=row["mtime_us"], member_index=index,
+                              member=info.filename, stored=info.compress_size):
+                    yield writer.flush()
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def _read_text_members(batches, on_error, chunk_bytes):
+    """Path mode, second pass: read the listed members from storage and emit their chunks."""
+    from archivescan.functions.archive import BadArchive, BadMember, BatchWriter, open_archive_at, read_member
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    writer = BatchWriter(to_arrow_schema(CHUNK_SCHEMA))
+    reject = _rejecter(writer, on_error)
+    archives = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            path, index, name = row["archive"], row["member_index"], row["member"]
+            try:
+                if path not in archives:
+                    archives.clear()
+                    archives[path] = open_archive_at(path)
+                data = read_member(archives[path], archives[path].infolist()[index])
+            except (BadArchive, BadMember) as exc:
+                if reject(path, row["mtime_us"], index, name, "bad_member", exc):
+                    yield writer.flush()
+                continue
+            yield from _emit_member(writer, reject, path, row["mtime_us"], index, name, data, chunk_bytes)
+    last = writer.flush()
+    if last is not None:
+        yield last
+
+
+def scan_text_paths(files: DataFrame, on_error: str = "skip", chunk_bytes: int = CHUNK_BYTES,
+                    task_bytes: int = 64 * 1024 * 1024) -> TextScan:
+    """The text scan for a listing without ``content``: tasks read members from storage by path.
+
+    Central directories are listed first; member rows (no bytes) are spread
+    over about ``total stored bytes / task_bytes`` tasks by (archive, member),
+    and each task reads only its members. Results equal :func:`scan_text`.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    spark = files.sparkSession
+    ensure_workers(spark)
+    listed = spread(files.select("path", F.unix_micros("modification_time").alias("mtime_us")), None)
+    members = stage(listed.mapInArrow(functools.partial(_list_text_members, on_error=on_error), TEXT_MEMBER_ROWS),
+                    "text-members")
+    good = members.filter(F.col("reason").isNull())
+    stored = good.agg(F.sum("stored")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(stored // task_bytes) + 1)
+    read = functools.partial(_read_text_members, on_error=on_error, chunk_bytes=chunk_bytes)
+    staged = stage(good.repartition(tasks, "archive", "member_index")
+                   .sortWithinPartitions("archive", "member_index")
+                   .mapInArrow(read, CHUNK_SCHEMA), "text-paths")
+    bad_archives = members.filter(F.col("reason").isNotNull()).select(
+        F.col("archive").alias("path"), F.col("member_index"), F.col("member"), "reason")
+    rejections = staged.filter(F.col("reason").isNotNull()).select(
+        F.col("archive").alias("path"), "member_index", "member", "reason").unionByName(bad_archives)
+    return TextScan(staged.filter(F.col("chunk").isNotNull()), rejections)

@@ -137,3 +137,26 @@ def test_path_mode_scan_matches_content_scan(spark, tree, sf001):
     with pytest.raises(Exception) as error:
         ingest_rows(scan_dicom_paths(read_file_tree(spark, tree, "*.zip").drop("content"), on_error="fail")).count()
     assert "bad.zip" in str(error.value)
+
+
+def test_path_mode_text_scan_matches_content_scan(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from archivescan.operators.text_lines import chunk_lines, member_stats, scan_text, scan_text_paths
+
+    root = tempfile.mkdtemp(prefix="archivescan-export-tree-")
+    for row in pq.read_table(f"{sf001}/text_archives.parquet").to_pylist():
+        target = root + row["path"]
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(row["content"])
+    listing = read_file_tree(spark, root, "*.zip")
+    by_content = scan_text(listing)
+    by_path = scan_text_paths(listing.drop("content"), task_bytes=10_000)
+    assert sorted(tuple(r) for r in chunk_lines(by_path.chunks).collect()) == \
+        sorted(tuple(r) for r in chunk_lines(by_content.chunks).collect())
+    assert sorted(tuple(r) for r in member_stats(by_path.chunks).collect()) == \
+        sorted(tuple(r) for r in member_stats(by_content.chunks).collect())
+    key = lambda r: (r[0], r[1] if r[1] is not None else -1)
+    assert sorted((tuple(r) for r in by_path.rejections.collect()), key=key) == \
+        sorted((tuple(r) for r in by_content.rejections.collect()), key=key)
