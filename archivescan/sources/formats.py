@@ -37,8 +37,18 @@ class FileGroup(InputPartition):
         self.files = files
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _filesystem(path: str):
+    """``(pyarrow filesystem, path inside it, prefix to rebuild full paths)``."""
+    from pyarrow import fs
+
+    if path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
+    if "://" in path and not path.startswith("file://"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return filesystem, inner, path[: len(path) - len(inner)] if path.endswith(inner) else ""
+    inner = path[len("file://"):] if path.startswith("file://") else path
+    inner = inner[len("file:"):] if inner.startswith("file:") else inner
+    return fs.LocalFileSystem(), os.path.abspath(inner), ""
 
 
 def list_files(path: str, glob: str | None, recursive: bool, extensions=(".zip", ".dcm")):
@@ -47,26 +57,32 @@ def list_files(path: str, glob: str | None, recursive: bool, extensions=(".zip",
     A named file must end in one of ``extensions`` (any case) and no glob
     applies to it; a directory gives its files whose names match ``glob``.
     A missing path raises ``FileNotFoundError``; no match is an empty list.
+    Works on any ``pyarrow.fs`` store (local, ``s3://``, ``hdfs://``, ``gs://``).
     """
-    path = _strip_scheme(path)
-    if not os.path.exists(path):
+    from pyarrow import fs
+
+    filesystem, inner, prefix = _filesystem(path)
+    info = filesystem.get_file_info(inner)
+    if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
-    if os.path.isfile(path):
-        if not path.lower().endswith(tuple(extensions)):
+    if info.type == fs.FileType.File:
+        if not inner.lower().endswith(tuple(extensions)):
             raise ValueError(f"File {path} does not have an allowed extension ({', '.join(extensions)})")
-        return [(os.path.abspath(path), os.path.getsize(path))]
+        return [(prefix + inner, info.size)]
     found = []
-    for root, dirs, files in os.walk(path):
-        dirs.sort()
-        for name in files:
-            if glob is None or fnmatch.fnmatchcase(name, glob):
-                full = os.path.abspath(os.path.join(root, name))
-                found.append((full, os.path.getsize(full)))
-        if not recursive:
-            break
+    for entry in filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive)):
+        if entry.type == fs.FileType.File and (glob is None or fnmatch.fnmatchcase(entry.base_name, glob)):
+            found.append((prefix + entry.path, entry.size))
     return sorted(found)
 
 
+def _read_all(path: str) -> bytes:
+    from archivescan.functions.archive import open_path
+
+    with open_path(path) as handle:
+        return handle.read()
+
+
 def split_by_bytes(files, parts: int):
     """At most ``parts`` contiguous groups of roughly equal total size.
 
@@ -123,8 +139,7 @@ class ZipDicomReader(DataSourceReader):
         from archivescan.operators.dicom_scan import _scan_batches
 
         for index, path in partition.files:
-            with open(path, "rb") as handle:
-                content = handle.read()
+            content = _read_all(path)
             batch = pa.RecordBatch.from_pydict(
                 {"path": [path], "mtime_us": [0], "content": [content]},
                 schema=pa.schema([("path", pa.string()), ("mtime_us", pa.int64()), ("content", pa.binary())]))
@@ -173,8 +188,7 @@ class ZipLinesReader(DataSourceReader):
         from archivescan.operators.dicom_scan import BadInputError
 
         for _, path in partition.files:
-            with open(path, "rb") as handle:
-                content = handle.read()
+            content = _read_all(path)
             try:
                 archive = open_archive(content)
             except BadArchive as exc:
