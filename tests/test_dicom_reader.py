@@ -15,6 +15,7 @@ from tests.dicom_bytes import (DEFLATED_LE, EXPLICIT_BE, EXPLICIT_LE, IMPLICIT_L
 PIXELS = bytes(range(16))
 
 
+# Made-up instances: the names, identifiers and dates below are invented for the tests.
 def basic_elements(little=True):
     return [
         (0x00080005, "CS", b"ISO_IR 192"),

@@ -16,6 +16,7 @@ from tests.conftest import make_zip
 from tests.dicom_bytes import IMPLICIT_LE, encode, part10
 
 
+# Made-up DICOM instances for a scratch folder tree.
 def instance(uid: str, syntax=None) -> bytes:
     elements = [(0x00080018, "UI", uid.encode()), (0x00080060, "CS", b"MR"), (0x7FE00010, "OW", uid.encode() * 2)]
     if syntax == IMPLICIT_LE:

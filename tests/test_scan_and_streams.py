@@ -19,6 +19,7 @@ from tests.conftest import listing, make_zip
 from tests.dicom_bytes import IMPLICIT_LE, encode, part10
 
 
+# Made-up DICOM instances and archives, built for the tests.
 def instance(uid: str, modality: bytes = b"CT", implicit: bool = False) -> bytes:
     elements = [(0x00080018, "UI", uid.encode()), (0x00080060, "CS", modality), (0x7FE00010, "OW", b"px" * 4)]
     if implicit:
