@@ -53,13 +53,14 @@ class BadInputError(RuntimeError):
     """Raised by a fail-fast scan; the message names the bad file."""
 
 
-def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None, pending=None):
+def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None, pending=None, files_with_rows=None):
     """mapInArrow body: listing batches in, instance and rejection rows out.
 
     Archives above ``split_bytes`` give one pending row per ``.dcm`` member
     instead, holding the member's stored bytes for :func:`_parse_slices`; the
     ``pending`` accumulator counts them, so the driver learns without another
-    job whether a second pass is needed.
+    job whether a second pass is needed; ``files_with_rows`` counts files that
+    gave at least one good instance (retried tasks can only make it larger).
     """
     import pyarrow as pa
 
@@ -97,6 +98,8 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None, pen
             if lowered.endswith(".dcm"):
                 try:
                     full = instance(file_path, mtime, None, None, 1, buffer.to_pybytes())
+                    if files_with_rows is not None:
+                        files_with_rows.add(1)
                 except NotDicom as exc:
                     full = reject(file_path, mtime, None, None, "not_dicom", exc)
             else:
@@ -139,6 +142,8 @@ def _scan_batches(batches, drop_tags, extra_vrs, on_error, split_bytes=None, pen
                     if full:
                         yield writer.flush()
                         full = False
+                if ordinal and files_with_rows is not None:
+                    files_with_rows.add(1)
             if full:
                 yield writer.flush()
     last = writer.flush()
@@ -207,8 +212,9 @@ class DicomScan:
     scan refused, with the reason.
     """
 
-    def __init__(self, staged: DataFrame):
+    def __init__(self, staged: DataFrame, files: int | None = None):
         self._staged = staged
+        self._files = files
         self._instances = None
         self.rows = staged.filter(F.col("reason").isNull()).select(
             "path", "meta", "file_path", F.timestamp_micros("mtime_us").alias("modification_time"),
@@ -220,7 +226,7 @@ class DicomScan:
     def instances(self) -> DataFrame:
         if self._instances is None:
             good = self._staged.filter(F.col("reason").isNull())
-            self._instances = with_dense_rowid(good, "file_path", "ordinal").select(
+            self._instances = with_dense_rowid(good, "file_path", "ordinal", groups=self._files).select(
                 "rowid", "path", "meta", "file_path",
                 F.timestamp_micros("mtime_us").alias("modification_time"),
                 "member_index", "member", "length", "hash", "pixel_hash")
@@ -254,11 +260,12 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     rows = files.select("path", F.unix_micros("modification_time").alias("mtime_us"), "content")
     rows = spread(rows, num_partitions)
     counter = spark.sparkContext.accumulator(0)
+    files_with_rows = spark.sparkContext.accumulator(0)
     body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error,
-                             split_bytes=split_bytes, pending=counter)
+                             split_bytes=split_bytes, pending=counter, files_with_rows=files_with_rows)
     staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
     if split_bytes is None or counter.value == 0:
-        return DicomScan(staged)
+        return DicomScan(staged, files=files_with_rows.value)
     pending = staged.filter(F.col("raw").isNotNull())
     tasks = max(spark.sparkContext.defaultParallelism,
                 int(pending.agg(F.sum(F.length("raw"))).first()[0] // (64 * 1024 * 1024)) + 1)

@@ -65,15 +65,19 @@ def group_offsets(counts: DataFrame, key: str, count: str, groups: int) -> DataF
     return local.join(F.broadcast(base), "_part").select(key, (F.col("_base") + F.col("_before")).alias("_offset"))
 
 
-def with_dense_rowid(rows: DataFrame, group: str, ordinal: str, name: str = "rowid") -> DataFrame:
+def with_dense_rowid(rows: DataFrame, group: str, ordinal: str, name: str = "rowid",
+                     groups: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N ordered by ``group`` then ``ordinal``.
 
     ``ordinal`` must number the rows of each group densely from 1, as the scan
     does for the instances of one file. ``rows`` should be a staged table,
-    since it is read once for the counts and once for the result.
+    since it is read once for the counts and once for the result. ``groups``
+    is the number of distinct groups, or an upper bound of it (it only sizes
+    the range pieces and decides the broadcast); it is counted when omitted.
     """
     counts = rows.groupBy(group).agg(F.max(ordinal).alias("_n"))
-    groups = counts.count()
+    if groups is None:
+        groups = counts.count()
     offsets = group_offsets(counts, group, "_n", groups)
     if groups <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
