@@ -3,6 +3,7 @@ CSV exports inside ``text_archives``."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,10 @@ def transactions_all_sources_clean(spark: SparkSession, tables: str) -> DataFram
     raw = raw_transactions(spark, tables).withColumn("source", F.lit("card_transactions"))
     zipped = (tx.csv_records(zip_text_lines(spark, tables))
               .select(*tx.RAW_COLUMNS).withColumn("source", F.lit("text_archives")))
-    cleaned = tx.clean_transactions(raw.unionByName(zipped), keep=("source",))
+    # Read three times (quarantine, per-id aggregate, conflicts): keep the
+    # combined input cached instead of re-parsing the zipped CSV lines.
+    combined = raw.unionByName(zipped).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = tx.clean_transactions(combined, keep=("source",))
     sinks.save_table(cleaned.invalid, _unique_name("transactions_quarantine"),
                      path=stage_path(spark, "quarantine"))
     result = tx.dedup_transactions(cleaned.valid, source="source", cache=True)
