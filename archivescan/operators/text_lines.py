@@ -229,11 +229,13 @@ def chunk_lines(chunks: DataFrame, keep=(), keep_newline: bool = False) -> DataF
                         F.size(parts).alias("_segments"),
                         (F.col("last_chunk") & ~text.endswith("\n")).alias("_open_tail"),
                         F.posexplode(parts).alias("pos", "segment")))
+    # The last segment of a member that does not end in a newline has no
+    # terminator at all, so a carriage return there is text.
+    tail = F.col("_open_tail") & (F.col("pos") == F.col("_segments") - 1)
     if keep_newline:
-        tail = F.col("_open_tail") & (F.col("pos") == F.col("_segments") - 1)
         line = F.when(tail, F.col("segment")).otherwise(F.concat(F.col("segment"), F.lit("\n")))
     else:
-        line = F.regexp_replace("segment", r"\r\z", "")
+        line = F.when(tail, F.col("segment")).otherwise(F.regexp_replace("segment", r"\r\z", ""))
     return exploded.select("archive", "member_index", "member",
                            (F.col("first_line") + F.col("pos")).cast("long").alias("line_no"),
                            line.alias("text"), *keep)

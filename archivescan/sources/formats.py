@@ -205,11 +205,13 @@ class ZipLinesReader(DataSourceReader):
                         raise BadInputError(f"Processing {path} (member {info.filename}) failed: {exc}") from exc
                     continue
                 parts = text.split("\n")
-                if parts[-1] == "":
+                open_tail = parts[-1] != ""
+                if not open_tail:
                     parts.pop()
                 prefix = f"{path}, {info.filename} "
-                for line in parts:
-                    yield (prefix + (line[:-1] if line.endswith("\r") else line),)
+                for number, line in enumerate(parts, start=1):
+                    terminated = not (open_tail and number == len(parts))
+                    yield (prefix + (line[:-1] if terminated and line.endswith("\r") else line),)
 
 
 class ZipLinesDataSource(DataSource):

@@ -143,9 +143,11 @@ def text_members(files):
 def lines_of(data: bytes):
     """1-based (line_no, text) after splitting after each newline, terminators removed."""
     text = data.decode("utf-8")
+    segments = text.split("\n")
     out = []
-    for number, line in enumerate(text.split("\n"), start=1):
-        out.append((number, line[:-1] if line.endswith("\r") else line))
+    for number, line in enumerate(segments, start=1):
+        terminated = number < len(segments)
+        out.append((number, line[:-1] if terminated and line.endswith("\r") else line))
     if text.endswith("\n") or text == "":
         out.pop()
     return out

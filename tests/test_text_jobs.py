@@ -143,3 +143,9 @@ def test_keep_newline_rejoins_member_bytes(spark):
         for row in lines.orderBy("member", "line_no").collect():
             rejoined[row.member] = rejoined.get(row.member, "") + row.text
         assert rejoined == {"a.txt": "one\r\ntwo\n\nlast", "b.txt": "x\n"}
+
+
+def test_carriage_return_without_newline_is_text(spark):
+    df = listing(spark, [("/x/r.zip", make_zip([("a.txt", b"one\r\ntwo\r")]))])
+    rows = [tuple(r)[3:] for r in text.read_lines(df).orderBy("line_no").collect()]
+    assert rows == [(1, "one"), (2, "two\r")]
