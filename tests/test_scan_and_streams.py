@@ -14,7 +14,7 @@ from archivescan.operators.archives import expand_members
 from archivescan.operators.components import connected_components, star_edges
 from archivescan.operators.dicom_scan import ingest_rows, scan_dicom
 from archivescan.session import stage_path
-from archivescan.streaming import dicom_stream, text_stream
+from archivescan.streaming import dicom_stream, sinks, text_stream
 from tests.conftest import listing, make_zip
 from tests.dicom_bytes import IMPLICIT_LE, encode, part10
 
@@ -159,8 +159,8 @@ def test_stream_dedup_and_hourly_arrivals(spark):
 
     out, checkpoint = stage_path(spark, "h"), stage_path(spark, "hc")
     counts = dicom_stream.hourly_arrivals(dicom_stream.file_modality_counts(stream_of(spark, landing)))
-    dicom_stream.start_upserts(counts, out, checkpoint).awaitTermination()
-    latest = dicom_stream.read_latest(spark, out, ["window_start", "modality"], ["instances", "archives"])
+    sinks.start_upserts(counts, out, checkpoint).awaitTermination()
+    latest = sinks.read_latest(spark, out, ["window_start", "modality"], ["instances", "archives"])
     got = sorted((r.window_start.replace(tzinfo=None), r.modality, r.instances, r.archives)
                  for r in latest.collect())
     hour = dt.datetime(2026, 3, 1, 10, 0)
@@ -200,8 +200,8 @@ def test_transaction_stream_counts_resent_ids_once(spark):
     transactions_stream.start_dedup(stream, silver, stage_path(spark, "silver-c")).awaitTermination()
     deduplicated = spark.readStream.schema(spark.read.parquet(silver).schema).parquet(silver)
     out, checkpoint = stage_path(spark, "tx"), stage_path(spark, "txc")
-    dicom_stream.start_upserts(transactions_stream.daily_totals(deduplicated), out, checkpoint).awaitTermination()
-    latest = dicom_stream.read_latest(spark, out, ["card_id", "transaction_date"],
+    sinks.start_upserts(transactions_stream.daily_totals(deduplicated), out, checkpoint).awaitTermination()
+    latest = sinks.read_latest(spark, out, ["card_id", "transaction_date"],
                                       ["transactions", "declined", "approved_amount"])
     got = sorted((r.card_id, str(r.transaction_date), r.transactions, r.declined, str(r.approved_amount))
                  for r in latest.collect())
