@@ -255,3 +255,27 @@ def test_nested_archives(spark, sf001, files):
                 want.add((row["path"], index, info.filename, info.file_size, count))
     got = {tuple(r) for r in dicom_jobs.zip_nested_archives(spark, sf001).collect()}
     assert got == want
+
+
+def test_stream_jobs_equal_batch_results(spark, sf001, ingest_expected):
+    from archivescan.streaming import dicom_stream
+
+    counts = collections.defaultdict(lambda: [0, set()])
+    for i in ingest_expected[0]:
+        hour = i["modification_time"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        entry = counts[(hour, brute.header(i)["modality"])]
+        entry[0] += 1
+        entry[1].add(i["file_path"])
+    want = {k: (v[0], len(v[1])) for k, v in counts.items()}
+    got = {(r.window_start.replace(tzinfo=None), r.modality): (r.instances, r.archives)
+           for r in dicom_stream.dicom_stream_hourly_arrivals(spark, sf001).collect()}
+    assert got == want
+    ingested = dicom_stream.dicom_stream_ingest(spark, sf001).collect()
+    assert sorted((r.path, r.meta) for r in ingested) == sorted((i["path"], i["meta"]) for i in ingest_expected[0])
+    firsts = {r.sop_instance_uid: r.path for r in dicom_stream.dicom_stream_dedup(spark, sf001).collect()}
+    best = {}
+    for i in ingest_expected[0]:
+        uid = brute.header(i)["sop_instance_uid"]
+        if uid and (uid not in best or (i["modification_time"], i["path"]) < best[uid]):
+            best[uid] = (i["modification_time"], i["path"])
+    assert firsts == {uid: path for uid, (_, path) in best.items()}
