@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from archivescan.functions.dicom import DEFAULT_DROP_TAGS, normalise_tag_list
 from archivescan.operators.rowid import group_offsets, stage, with_dense_rowid
-from archivescan.session import ensure_workers
+from archivescan.session import bounded_file_batches, ensure_workers
 
 STAGE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -263,7 +263,8 @@ def scan_dicom(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: str = "s
     files_with_rows = spark.sparkContext.accumulator(0)
     body = functools.partial(_scan_batches, drop_tags=drop, extra_vrs=extra_vrs, on_error=on_error,
                              split_bytes=split_bytes, pending=counter, files_with_rows=files_with_rows)
-    staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
+    with bounded_file_batches(spark):
+        staged = stage(rows.mapInArrow(body, STAGE_SCHEMA), "dicom-scan")
     if split_bytes is None or counter.value == 0:
         return DicomScan(staged, files=files_with_rows.value)
     pending = staged.filter(F.col("raw").isNotNull())

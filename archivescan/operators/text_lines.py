@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from archivescan.operators.dicom_scan import BadInputError, spread
 from archivescan.operators.rowid import stage
-from archivescan.session import ensure_workers
+from archivescan.session import bounded_file_batches, ensure_workers
 
 # Target chunk size; a single longer line makes a longer chunk.
 CHUNK_BYTES = 4 * 1024 * 1024
@@ -197,7 +197,8 @@ def scan_text(files: DataFrame, on_error: str = "skip", num_partitions: int | No
     counter = spark.sparkContext.accumulator(0)
     body = functools.partial(_text_batches, on_error=on_error, chunk_bytes=chunk_bytes, split_bytes=split_bytes,
                              pending=counter)
-    staged = stage(rows.mapInArrow(body, CHUNK_SCHEMA), "text-scan")
+    with bounded_file_batches(spark):
+        staged = stage(rows.mapInArrow(body, CHUNK_SCHEMA), "text-scan")
     if split_bytes is not None and counter.value > 0:
         pending = staged.filter(F.col("raw").isNotNull())
         tasks = max(spark.sparkContext.defaultParallelism,

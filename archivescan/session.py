@@ -14,6 +14,7 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import threading
@@ -106,3 +107,34 @@ def release_intermediates(spark: SparkSession) -> int:
         if filesystem.get_file_info(inner).type != fs.FileType.NotFound:
             filesystem.delete_dir(inner)
     return len(paths)
+
+
+# Input Arrow batches for stages that receive whole files: few rows, bounded bytes.
+FILE_BATCH_ROWS = 64
+FILE_BATCH_BYTES = 256 * 1024 * 1024
+
+
+@contextlib.contextmanager
+def bounded_file_batches(spark: SparkSession, rows: int = FILE_BATCH_ROWS, size: int = FILE_BATCH_BYTES):
+    """Cap Arrow input batches while a stage that receives whole files runs.
+
+    Spark's default batch is 10,000 rows with no byte limit, which for rows
+    holding archives could put many gigabytes in one Python worker. Only
+    settings looser than the cap are tightened, and the session's own values
+    come back afterwards.
+    """
+    caps = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows,
+            "spark.sql.execution.arrow.maxBytesPerBatch": size}
+    saved = {key: spark.conf.get(key, None) for key in caps}
+    for key, cap in caps.items():
+        current = saved[key]
+        if current is None or int(current) <= 0 or int(current) > cap:
+            spark.conf.set(key, str(cap))
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
