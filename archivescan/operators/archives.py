@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from archivescan.operators.dicom_scan import spread
-from archivescan.session import ensure_workers
+from archivescan.operators.rowid import stage
+from archivescan.session import bounded_file_batches, ensure_workers
 
 MEMBER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -80,15 +81,21 @@ def expand_members(files: DataFrame, with_hash: bool = True, num_partitions: int
 
     ``member_glob`` keeps members whose last name component matches (case
     ignored unless ``ignore_case=False``); ``member_index`` stays the position
-    in the whole central directory. ``with_content`` adds ``content``.
+    in the whole central directory. Without ``content`` the listing is staged
+    at once, with input batches bounded by bytes; ``with_content`` adds the
+    member bytes and stays lazy for the caller's next step.
     """
     from archivescan.sources.files import glob_regex
 
-    ensure_workers(files.sparkSession)
+    spark = files.sparkSession
+    ensure_workers(spark)
     rows = spread(files.select("path", "content"), num_partitions)
     body = functools.partial(_member_batches, with_hash=with_hash, with_content=with_content,
                              pattern=glob_regex(member_glob) if member_glob else None, ignore_case=ignore_case)
-    return rows.mapInArrow(body, CONTENT_SCHEMA if with_content else MEMBER_SCHEMA)
+    if with_content:
+        return rows.mapInArrow(body, CONTENT_SCHEMA)
+    with bounded_file_batches(spark):
+        return stage(rows.mapInArrow(body, MEMBER_SCHEMA), "members")
 
 
 NESTED_SCHEMA = T.StructType([
@@ -130,4 +137,5 @@ def nested_archives(files: DataFrame) -> DataFrame:
     readable ZIP or fails its CRC.
     """
     members = expand_members(files, with_hash=False, member_glob="*.zip", with_content=True)
-    return members.filter(~members.is_dir).mapInArrow(_nested_batches, NESTED_SCHEMA)
+    with bounded_file_batches(files.sparkSession):
+        return stage(members.filter(~members.is_dir).mapInArrow(_nested_batches, NESTED_SCHEMA), "nested")
