@@ -225,11 +225,14 @@ def chunk_lines(chunks: DataFrame, keep=(), keep_newline: bool = False) -> DataF
     # empty member has none. No filter after the explode needs the chunk.
     body = F.regexp_replace(text, r"\n\z", "")
     parts = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    exploded = (chunks.filter(F.col("utf8"))
-                .select("archive", "member_index", "member", "first_line", *keep,
-                        F.size(parts).alias("_segments"),
-                        (F.col("last_chunk") & ~text.endswith("\n")).alias("_open_tail"),
-                        F.posexplode(parts).alias("pos", "segment")))
+    # Per-chunk values are computed before the explode; expressions written next
+    # to the generator would be evaluated again for every exploded line.
+    per_chunk = (chunks.filter(F.col("utf8"))
+                 .select("archive", "member_index", "member", "first_line", *keep, parts.alias("_parts"),
+                         F.size(parts).alias("_segments"),
+                         (F.col("last_chunk") & ~text.endswith("\n")).alias("_open_tail")))
+    exploded = per_chunk.select("archive", "member_index", "member", "first_line", *keep, "_segments", "_open_tail",
+                                F.posexplode("_parts").alias("pos", "segment"))
     # The last segment of a member that does not end in a newline has no
     # terminator at all, so a carriage return there is text.
     tail = F.col("_open_tail") & (F.col("pos") == F.col("_segments") - 1)
