@@ -28,6 +28,7 @@ META_SCHEMA = "rowid BIGINT, path STRING, meta STRING"
 
 
 def imaging_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The imaging landing listing: one row per file with its bytes."""
     return read_listing_table(spark, f"{tables}/dicom_files.parquet")
 
 
@@ -86,20 +87,24 @@ def dicom_tag_filter(spark: SparkSession, tables: str,
 
 
 def dicom_pixel_hash(spark: SparkSession, tables: str) -> DataFrame:
+    """SHA-1 of the stored pixel data of every good instance, to find identical images."""
     return full_scan(spark, tables).instances.select("rowid", "path", "pixel_hash")
 
 
 def dicom_file_hash(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte length and SHA-1 of every whole instance file, loose or zipped."""
     return full_scan(spark, tables).instances.select("rowid", "path", "length", "hash")
 
 
 def dicom_path_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Each instance path split at its first ``::`` into archive and member."""
     zipfile, dcmfile = reports.split_provenance("path")
     return full_scan(spark, tables).instances.select("rowid", "path", zipfile.alias("zipfile"),
                                                      dcmfile.alias("dcmfile"))
 
 
 def dicom_tag_presence(spark: SparkSession, tables: str) -> DataFrame:
+    """How many instances carry each top-level attribute, with its dictionary keyword."""
     dictionary = spark.read.parquet(f"{tables}/tag_dictionary.parquet")
     return reports.tag_presence(full_scan(spark, tables).rows, dictionary)
 
@@ -135,10 +140,12 @@ def dicom_ingest_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dicom_members_per_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct DICOM members per archive of the ingest, largest first."""
     return reports.members_per_archive(ingest_rows(ingest_scan(spark, tables)))
 
 
 def dicom_top_paths(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
+    """Preview of the ingest: the ``n`` rows with the greatest paths."""
     return reports.top_paths(ingest_rows(ingest_scan(spark, tables)), n)
 
 
@@ -213,22 +220,27 @@ def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "20
 
 
 def dicom_late_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Series whose first archive arrived more than 30 days after the study date."""
     return reports.late_series(header_table(full_scan(spark, tables)))
 
 
 def dicom_approx_distinct_patients(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct patients and exact instances per collection."""
     return reports.approx_distinct_patients(header_table(full_scan(spark, tables)))
 
 
 def dicom_instance_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate instance-size percentiles per modality, for sizing partitions."""
     return reports.instance_size_quantiles(header_table(full_scan(spark, tables)))
 
 
 def dicom_private_tags(spark: SparkSession, tables: str) -> DataFrame:
+    """Private tag blocks by creator, to plan their removal before sharing metadata."""
     return reports.private_tags(full_scan(spark, tables).rows)
 
 
 def dicom_archive_skew(spark: SparkSession, tables: str) -> DataFrame:
+    """How uneven archives are: median and largest member count and their ratio."""
     return reports.archive_skew(reports.members_per_archive(ingest_rows(ingest_scan(spark, tables))))
 
 
@@ -247,39 +259,48 @@ def dicom_table_overwrite(spark: SparkSession, tables: str, table_name: str | No
 
 
 def dicom_collection_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per collection: files, bytes, rejected files, good instances and patients."""
     scan = full_scan(spark, tables)
     return reports.collection_summary(imaging_files(spark, tables), scan.rejections, header_table(scan))
 
 
 def dicom_study_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """One catalog row per study: patient, date, modalities, series, instances, copies."""
     return reports.study_catalog(header_table(full_scan(spark, tables)))
 
 
 def dicom_series_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per series: study, modality, instance-number range, instances, archives."""
     return reports.series_catalog(header_table(full_scan(spark, tables)))
 
 
 def dicom_patient_index(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per patient: studies, first and last study date, instances."""
     return reports.patient_index(header_table(full_scan(spark, tables)))
 
 
 def dicom_modality_month_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Instances and bytes received per modality and UTC arrival month."""
     return reports.modality_month_counts(header_table(full_scan(spark, tables)))
 
 
 def dicom_duplicate_pixels(spark: SparkSession, tables: str) -> DataFrame:
+    """Pixel data stored more than once, with the instances and paths carrying it."""
     return reports.duplicate_pixels(header_table(full_scan(spark, tables)))
 
 
 def dicom_duplicate_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Files delivered more than once with identical bytes, such as re-downloads."""
     return reports.duplicate_files(imaging_files(spark, tables))
 
 
 def dicom_instance_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per instance UID: the most recent copy and the number of copies."""
     return reports.instance_dedup(header_table(full_scan(spark, tables)))
 
 
 def dicom_archive_overlap_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Archives grouped into clusters that share instances, directly or through others."""
     return reports.archive_overlap_clusters(header_table(full_scan(spark, tables)))
 
 
@@ -304,6 +325,7 @@ def dicom_header_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dicom_series_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Per series: instance numbers missing between the lowest and highest, and repeats."""
     return reports.series_gaps(header_table(full_scan(spark, tables)))
 
 

@@ -20,10 +20,12 @@ TEXT_GLOB = "*.zip"
 
 
 def text_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The export landing listing: one row per file with its bytes."""
     return read_listing_table(spark, f"{tables}/text_archives.parquet")
 
 
 def text_scan(spark: SparkSession, tables: str, **options) -> TextScan:
+    """One expansion of every ``*.zip`` export, staged for lines and reports."""
     return text.scan_text(select_files(text_files(spark, tables), glob=TEXT_GLOB, recursive=True), **options)
 
 
@@ -55,6 +57,7 @@ def zip_text_lines_single(spark: SparkSession, tables: str, path: str | None = N
 
 
 def zip_text_member_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per member: bytes, lines, blank and CRLF lines, final newline, UTF-8 validity."""
     return text.member_stats(text_scan(spark, tables).chunks)
 
 
@@ -66,6 +69,7 @@ def zip_text_bad_members(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zip_text_duplicate_members(spark: SparkSession, tables: str) -> DataFrame:
+    """Members stored more than once with identical bytes, such as re-sent archives."""
     return text.duplicate_members(text_scan(spark, tables).chunks)
 
 
@@ -85,6 +89,7 @@ def zip_text_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zip_text_grep(spark: SparkSession, tables: str, literal: str = "FINDINGS:") -> DataFrame:
+    """Lines containing a literal string (case-sensitive), with their provenance."""
     return text.grep_lines(zip_text_lines(spark, tables), literal)
 
 

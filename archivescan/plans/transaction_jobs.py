@@ -15,6 +15,7 @@ from archivescan.session import stage_path
 
 
 def raw_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw, all-text transaction export."""
     return spark.read.parquet(f"{tables}/card_transactions.parquet")
 
 
@@ -27,6 +28,7 @@ def transactions_typed_clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid, typed transactions with one row per agreeing id."""
     return tx.dedup_transactions(tx.clean_transactions(raw_transactions(spark, tables)).valid).unique
 
 
@@ -39,26 +41,32 @@ def transactions_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def transactions_daily_card_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per card and day: transactions, declines and approved amount."""
     return tx.daily_card_totals(deduplicated(spark, tables))
 
 
 def transactions_merchant_decline_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Decline rate per merchant over deduplicated transactions."""
     return tx.merchant_decline_rate(deduplicated(spark, tables))
 
 
 def transactions_monthly_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions and approved amount by year and month, with subtotals and a total."""
     return tx.monthly_rollup(deduplicated(spark, tables))
 
 
 def transactions_top_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten cards with the highest approved spend."""
     return tx.top_cards(deduplicated(spark, tables))
 
 
 def transactions_amount_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate amount percentiles per status."""
     return tx.amount_quantiles(deduplicated(spark, tables))
 
 
 def transactions_approx_distinct_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct cards and exact transactions per merchant."""
     return tx.approx_distinct_cards(deduplicated(spark, tables))
 
 

@@ -17,6 +17,7 @@ from archivescan.streaming.sources import listing_stream, run_to_end
 
 
 def start_lines(files: DataFrame, out: str, checkpoint: str, glob: str = "*.zip", available_now: bool = True):
+    """Start a query writing the lines of arriving archives to ``out``, one folder per batch."""
     ensure_workers(files.sparkSession)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -30,6 +31,7 @@ def start_lines(files: DataFrame, out: str, checkpoint: str, glob: str = "*.zip"
 
 
 def zip_text_stream_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream ``text_archives`` into a folder of lines and return what was written."""
     out = stage_path(spark, "stream-lines")
     checkpoint = stage_path(spark, "stream-lines-checkpoint")
     run_to_end(start_lines(listing_stream(spark, tables, "text_archives"), out, checkpoint))
