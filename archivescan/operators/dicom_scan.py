@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from archivescan.functions.dicom import DEFAULT_DROP_TAGS, normalise_tag_list
-from archivescan.operators.rowid import group_offsets, stage, with_dense_rowid
+from archivescan.operators.rowid import BROADCAST_ROWS, group_offsets, stage, with_dense_rowid
 from archivescan.session import bounded_file_batches, ensure_workers
 
 STAGE_SCHEMA = T.StructType([
@@ -191,11 +191,15 @@ def _member_ordinals(rows: DataFrame) -> DataFrame:
     # A loose file has no member index; -1 keeps it a usable join key.
     index = F.coalesce(F.col("member_index"), F.lit(-1)).alias("_index")
     keys = rows.select(F.struct("file_path", index).alias("_key"), F.lit(1).alias("_one"))
-    ranked = group_offsets(keys, "_key", "_one", keys.count())
+    members = keys.count()
+    ranked = group_offsets(keys, "_key", "_one", members)
     ranked = ranked.select(F.col("_key.file_path").alias("file_path"), F.col("_key._index").alias("_index"),
                            "_offset")
     starts = ranked.groupBy("file_path").agg(F.min("_offset").alias("_start"))
-    ordinals = (ranked.join(F.broadcast(starts), "file_path")
+    if members <= BROADCAST_ROWS:
+        # One row per archive, and there are no more archives than members.
+        starts = F.broadcast(starts)
+    ordinals = (ranked.join(starts, "file_path")
                 .select("file_path", "_index", (F.col("_offset") - F.col("_start") + 1).cast("int")
                         .alias("ordinal")))
     return (rows.drop("ordinal").withColumn("_index", index).join(ordinals, ["file_path", "_index"])
