@@ -32,9 +32,17 @@ def imaging_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_listing_table(spark, f"{tables}/dicom_files.parquet")
 
 
-def ingest_scan(spark: SparkSession, tables: str, **options) -> DicomScan:
-    """The ingest selection: ``*.zip`` (case-sensitive) at any depth of the tree."""
-    return scan_dicom(select_files(imaging_files(spark, tables), glob=INGEST_GLOB, recursive=True), **options)
+def ingest_scan(spark: SparkSession, tables: str, root: str | None = None, glob: str = INGEST_GLOB,
+                recursive: bool = True, **options) -> DicomScan:
+    """The ingest selection: ``*.zip`` (case-sensitive) at any depth of the tree.
+
+    With ``root``, only files below it are read, and a root with no file
+    below it is an error.
+    """
+    files = imaging_files(spark, tables)
+    if root:
+        require_root(files, root)
+    return scan_dicom(select_files(files, root, glob, recursive), **options)
 
 
 def full_scan(spark: SparkSession, tables: str, **options) -> DicomScan:
@@ -109,15 +117,17 @@ def dicom_tag_presence(spark: SparkSession, tables: str) -> DataFrame:
     return reports.tag_presence(full_scan(spark, tables).rows, dictionary)
 
 
-def dicom_ingest_table(spark: SparkSession, tables: str, table_name: str | None = None) -> DataFrame:
+def dicom_ingest_table(spark: SparkSession, tables: str, table_name: str | None = None,
+                       root: str | None = None) -> DataFrame:
     """Scan the archives into the metadata table, quarantining bad input beside it.
 
     Drops ``table_name`` (by parameter) if it exists, writes the rejections to
     ``<table_name>_quarantine`` and the metadata rows to ``table_name``, and
-    returns the table.
+    returns the table. ``root`` limits the scan to one subtree (an error when
+    nothing lies below it).
     """
     name = table_name or _unique_name("dicom_metadata")
-    scan = ingest_scan(spark, tables)
+    scan = ingest_scan(spark, tables, root=root)
     sinks.drop_table(spark, name)
     sinks.drop_table(spark, f"{name}_quarantine")
     sinks.save_table(scan.rejections, f"{name}_quarantine", path=stage_path(spark, "quarantine"))

@@ -279,3 +279,12 @@ def test_stream_jobs_equal_batch_results(spark, sf001, ingest_expected):
         if uid and (uid not in best or (i["modification_time"], i["path"]) < best[uid]):
             best[uid] = (i["modification_time"], i["path"])
     assert firsts == {uid: path for uid, (_, path) in best.items()}
+
+
+def test_ingest_under_a_root(spark, sf001, ingest_expected):
+    root = ingest_expected[0][0]["file_path"].rsplit("/", 2)[0]
+    rows = dicom_jobs.dicom_ingest_table(spark, sf001, root=root).collect()
+    assert rows and all(r.path.startswith(root + "/") for r in rows)
+    assert len(rows) == sum(1 for i in ingest_expected[0] if i["file_path"].startswith(root + "/"))
+    with pytest.raises(FileNotFoundError):
+        dicom_jobs.dicom_ingest_table(spark, sf001, root="/landing/imaging/missing")
