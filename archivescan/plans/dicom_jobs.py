@@ -319,6 +319,11 @@ def dicom_reexport_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.reexport_conflicts(header_table(full_scan(spark, tables)))
 
 
+def dicom_multiframe_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Multi-frame instances per series and modality, with total frames and bytes."""
+    return reports.multiframe_inventory(full_scan(spark, tables).rows)
+
+
 def zip_nested_archives(spark: SparkSession, tables: str) -> DataFrame:
     """ZIP archives stored inside imaging archives, with their own entry counts."""
     from archivescan.operators.archives import nested_archives

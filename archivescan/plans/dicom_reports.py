@@ -204,6 +204,24 @@ def reexport_conflicts(header: DataFrame) -> DataFrame:
             .filter(F.col("versions") > 1))
 
 
+def multiframe_inventory(instances: DataFrame) -> DataFrame:
+    """Instances with more than one frame, per series and modality: count, frames, bytes.
+
+    Multi-frame instances dominate pixel volume; this sizes a later pixel
+    extraction without opening any archive again.
+    """
+    v = F.parse_json("meta")
+    frames = F.try_variant_get(v, "$['00280008'].Value[0]", "bigint")
+    series = F.regexp_replace(F.try_variant_get(v, "$['0020000E'].Value[0]", "string"), r"^[ \x00]+|[ \x00]+$", "")
+    modality = F.regexp_replace(F.try_variant_get(v, "$['00080060'].Value[0]", "string"), r"^[ \x00]+|[ \x00]+$", "")
+    multi = instances.select(F.when(series != "", series).alias("series_instance_uid"),
+                             F.when(modality != "", modality).alias("modality"),
+                             frames.alias("frames"), "length").filter(F.col("frames") > 1)
+    return (multi.groupBy("series_instance_uid", "modality")
+            .agg(F.count("*").alias("instances"), F.sum("frames").cast("long").alias("frames"),
+                 F.sum("length").cast("long").alias("bytes")))
+
+
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Files delivered more than once with identical bytes (SHA-1 of the content)."""
     return (files.filter(F.col("length") > 0)

@@ -213,3 +213,18 @@ def test_reports_use_utc_dates_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert month == dt.date(2026, 3, 1)
     assert lag == 59
+
+
+def test_multiframe_inventory(spark, sf01, full):
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for i in full[0]:
+        meta = json.loads(i["meta"])
+        frames = brute._first(meta, "00280008")
+        if isinstance(frames, int) and frames > 1:
+            entry = want[(i["header"]["series_instance_uid"], i["header"]["modality"])]
+            entry[0] += 1
+            entry[1] += frames
+            entry[2] += i["length"]
+    got = {(r.series_instance_uid, r.modality): [r.instances, r.frames, r.bytes]
+           for r in dicom_jobs.dicom_multiframe_inventory(spark, sf01).collect()}
+    assert got == dict(want) and got
