@@ -87,20 +87,36 @@ def stage_path(spark: SparkSession, name: str) -> str:
 def track_intermediate(path: str) -> None:
     """Remember an intermediate folder this process wrote, for :func:`release_intermediates`."""
     with _lock:
-        _intermediate.append(path)
+        _intermediate.append((threading.get_ident(), path))
 
 
-def release_intermediates(spark: SparkSession) -> int:
-    """Delete the intermediate folders this process staged; returns how many.
+def intermediates_mark() -> int:
+    """A position in the list of staged folders, for :func:`release_intermediates` ``since``."""
+    with _lock:
+        return len(_intermediate)
+
+
+def release_intermediates(spark: SparkSession, since: int | None = None) -> int:
+    """Delete intermediate folders this process staged; returns how many.
 
     Only folders created by :func:`archivescan.operators.rowid.stage` in this
     process are removed; job outputs, tables and stream checkpoints are kept.
-    DataFrames that still read those folders must not be used afterwards.
+    With ``since`` (a :func:`intermediates_mark`), only folders this thread
+    staged after the mark go, which lets a stream drop each micro-batch's
+    scratch data once the batch's output is written. DataFrames that still
+    read those folders must not be used afterwards.
     """
     from pyarrow import fs
 
+    me = threading.get_ident()
     with _lock:
-        paths, _intermediate[:] = list(_intermediate), []
+        if since is None:
+            paths = [path for _, path in _intermediate]
+            _intermediate[:] = []
+        else:
+            head, tail = _intermediate[:since], _intermediate[since:]
+            paths = [path for owner, path in tail if owner == me]
+            _intermediate[:] = head + [(owner, path) for owner, path in tail if owner != me]
     for path in paths:
         uri = path if "://" in path else "file://" + os.path.abspath(path.removeprefix("file:"))
         filesystem, inner = fs.FileSystem.from_uri(uri)

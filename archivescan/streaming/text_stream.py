@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from archivescan.operators.text_lines import chunk_lines, scan_text
-from archivescan.session import ensure_workers, stage_path
+from archivescan.session import ensure_workers, intermediates_mark, release_intermediates, stage_path
 from archivescan.sources.files import select_files
 from archivescan.streaming.sources import listing_stream, run_to_end
 
@@ -20,10 +20,14 @@ def start_lines(files: DataFrame, out: str, checkpoint: str, glob: str = "*.zip"
     """Start a query writing the lines of arriving archives to ``out``, one folder per batch."""
     ensure_workers(files.sparkSession)
 
+    spark = files.sparkSession
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        mark = intermediates_mark()
         scan = scan_text(select_files(batch, glob=glob, recursive=True))
         chunk_lines(scan.chunks).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         scan.rejections.write.mode("overwrite").parquet(f"{out}_quarantine/batch_id={batch_id}")
+        release_intermediates(spark, since=mark)
 
     writer = files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

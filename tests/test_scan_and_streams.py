@@ -250,3 +250,17 @@ def test_split_archives_give_the_same_rows(spark):
     with pytest.raises(Exception) as error:
         ingest_rows(scan_dicom(listing(spark, [("/s/crc.zip", bad_crc_zip())]), split_bytes=1, on_error="fail")).count()
     assert "/s/crc.zip" in str(error.value)
+
+
+def test_stream_batches_release_their_scratch(spark):
+    import glob
+
+    from archivescan.session import checkpoint_root
+
+    landing = tempfile.mkdtemp(prefix="archivescan-landing-")
+    write_batch(spark, landing, "b1", [("/l/a.zip", make_zip([("1.dcm", instance("7.1"))]), T0)])
+    before = set(glob.glob(f"{checkpoint_root(spark)}/archivescan/dicom-scan-*"))
+    table, checkpoint = stage_path(spark, "t"), stage_path(spark, "c")
+    dicom_stream.start_ingest(stream_of(spark, landing), table, checkpoint).awaitTermination()
+    assert dicom_stream.read_ingested(spark, table).count() == 1
+    assert set(glob.glob(f"{checkpoint_root(spark)}/archivescan/dicom-scan-*")) == before
