@@ -14,7 +14,7 @@ from archivescan.operators import text_lines as text
 from archivescan.operators.text_lines import TextScan
 from archivescan.plans.dicom_jobs import _unique_name
 from archivescan.session import stage_path
-from archivescan.sources.files import named_file, read_listing_table, select_files
+from archivescan.sources.files import named_file, read_listing_table, require_root, select_files
 
 TEXT_GLOB = "*.zip"
 
@@ -24,9 +24,15 @@ def text_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_listing_table(spark, f"{tables}/text_archives.parquet")
 
 
-def text_scan(spark: SparkSession, tables: str, **options) -> TextScan:
-    """One expansion of every ``*.zip`` export, staged for lines and reports."""
-    return text.scan_text(select_files(text_files(spark, tables), glob=TEXT_GLOB, recursive=True), **options)
+def text_scan(spark: SparkSession, tables: str, root: str | None = None, **options) -> TextScan:
+    """One expansion of every ``*.zip`` export (below ``root`` when given), staged for lines and reports.
+
+    A root with no file below it is an error, never an empty result.
+    """
+    files = text_files(spark, tables)
+    if root:
+        require_root(files, root)
+    return text.scan_text(select_files(files, root, glob=TEXT_GLOB, recursive=True), **options)
 
 
 def zip_text_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +99,12 @@ def zip_text_grep(spark: SparkSession, tables: str, literal: str = "FINDINGS:")
     return text.grep_lines(zip_text_lines(spark, tables), literal)
 
 
-def strict_lines(files: DataFrame) -> DataFrame:
-    """Lines with the fail-fast policy over an already selected listing."""
-    return text.chunk_lines(text.scan_text(select_files(files, glob=TEXT_GLOB, recursive=True),
+def strict_lines(files: DataFrame, root: str | None = None) -> DataFrame:
+    """Lines with the fail-fast policy over a listing, below ``root`` when given.
+
+    A missing root is an error, never an empty result.
+    """
+    if root:
+        require_root(files, root)
+    return text.chunk_lines(text.scan_text(select_files(files, root, glob=TEXT_GLOB, recursive=True),
                                            on_error="fail").chunks)

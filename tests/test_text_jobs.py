@@ -149,3 +149,12 @@ def test_carriage_return_without_newline_is_text(spark):
     df = listing(spark, [("/x/r.zip", make_zip([("a.txt", b"one\r\ntwo\r")]))])
     rows = [tuple(r)[3:] for r in text.read_lines(df).orderBy("line_no").collect()]
     assert rows == [(1, "one"), (2, "two\r")]
+
+
+def test_missing_root_is_an_error(spark, sf001):
+    with pytest.raises(FileNotFoundError):
+        text_jobs.strict_lines(text_jobs.text_files(spark, sf001), root="/landing/exports/none")
+    with pytest.raises(FileNotFoundError):
+        text_jobs.text_scan(spark, sf001, root="/landing/none")
+    lines = text.chunk_lines(text_jobs.text_scan(spark, sf001, root="/landing/exports/weekly").chunks).collect()
+    assert lines and all(r.archive.startswith("/landing/exports/weekly/") for r in lines)
