@@ -32,6 +32,32 @@ def imaging_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_listing_table(spark, f"{tables}/dicom_files.parquet")
 
 
+# A DICOM data dictionary has a few thousand entries; anything larger is not one.
+MAX_DICTIONARY_ROWS = 100_000
+
+
+def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
+    """Value representations from ``tag_dictionary``, for decoding implicit-VR datasets.
+
+    The dictionary is a fixed reference table, so it is collected (after a
+    size check) and shipped with the scan's tasks. None when the folder has
+    no dictionary.
+    """
+    import os
+
+    path = f"{tables}/tag_dictionary.parquet"
+    if "://" not in path and not os.path.exists(path):
+        return None
+    dictionary = spark.read.parquet(path).select("tag", "vr")
+    if dictionary.limit(MAX_DICTIONARY_ROWS + 1).count() > MAX_DICTIONARY_ROWS:
+        raise ValueError(f"{path} has more than {MAX_DICTIONARY_ROWS} rows; it is not a tag dictionary")
+    vrs = {}
+    for row in dictionary.collect():
+        if row.tag and row.vr and len(row.vr) == 2:
+            vrs[int(row.tag, 16)] = row.vr
+    return vrs
+
+
 def ingest_scan(spark: SparkSession, tables: str, root: str | None = None, glob: str = INGEST_GLOB,
                 recursive: bool = True, **options) -> DicomScan:
     """The ingest selection: ``*.zip`` (case-sensitive) at any depth of the tree.
@@ -42,12 +68,14 @@ def ingest_scan(spark: SparkSession, tables: str, root: str | None = None, glob:
     files = imaging_files(spark, tables)
     if root:
         require_root(files, root)
+    options.setdefault("extra_vrs", dictionary_vrs(spark, tables))
     return scan_dicom(select_files(files, root, glob, recursive), **options)
 
 
 def full_scan(spark: SparkSession, tables: str, **options) -> DicomScan:
     """Every ``.zip`` and ``.dcm`` file, any case: archives and loose instances."""
     files = imaging_files(spark, tables)
+    options.setdefault("extra_vrs", dictionary_vrs(spark, tables))
     return scan_dicom(files.filter(extension_is("path", ".zip", ".dcm")), **options)
 
 
@@ -162,7 +190,7 @@ def dicom_top_paths(spark: SparkSession, tables: str, n: int = 100) -> DataFrame
 def dicom_loose_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Loose instances selected by ``*.dcm`` (case-sensitive) anywhere in the tree."""
     files = select_files(imaging_files(spark, tables), glob="*.dcm", recursive=True)
-    return ingest_rows(scan_dicom(files))
+    return ingest_rows(scan_dicom(files, extra_vrs=dictionary_vrs(spark, tables)))
 
 
 def dicom_single_archive_scan(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
@@ -178,7 +206,7 @@ def dicom_single_archive_scan(spark: SparkSession, tables: str, path: str | None
         if largest is None:
             raise FileNotFoundError("no ZIP archive in the listing")
         path = largest["path"]
-    return ingest_rows(scan_dicom(named_file(files, path)))
+    return ingest_rows(scan_dicom(named_file(files, path), extra_vrs=dictionary_vrs(spark, tables)))
 
 
 def dicom_rowid_check(spark: SparkSession, tables: str, counts=(1, 2, 7, 64)) -> DataFrame:
@@ -209,9 +237,10 @@ def dicom_bad_file_report(spark: SparkSession, tables: str) -> DataFrame:
     return sinks.query_table(spark, name)
 
 
-def strict_scan(files: DataFrame) -> DataFrame:
+def strict_scan(files: DataFrame, extra_vrs: dict | None = None) -> DataFrame:
     """The ingest scan with the fail-fast policy over an already selected listing."""
-    return ingest_rows(scan_dicom(select_files(files, glob=INGEST_GLOB, recursive=True), on_error="fail"))
+    return ingest_rows(scan_dicom(select_files(files, glob=INGEST_GLOB, recursive=True), on_error="fail",
+                                  extra_vrs=extra_vrs))
 
 
 def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
@@ -224,8 +253,10 @@ def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "20
 
     files = select_files(imaging_files(spark, tables), glob=INGEST_GLOB, recursive=True)
     table = stage_path(spark, "incremental")
-    incremental_ingest(files.filter(F.col("modification_time") < F.to_timestamp(F.lit(cutoff))), table)
-    incremental_ingest(files, table)
+    vrs = dictionary_vrs(spark, tables)
+    incremental_ingest(files.filter(F.col("modification_time") < F.to_timestamp(F.lit(cutoff))), table,
+                       extra_vrs=vrs)
+    incremental_ingest(files, table, extra_vrs=vrs)
     return spark.read.parquet(table).select("rowid", "path", "meta")
 
 
