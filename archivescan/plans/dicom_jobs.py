@@ -48,11 +48,11 @@ def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
     path = f"{tables}/tag_dictionary.parquet"
     if "://" not in path and not os.path.exists(path):
         return None
-    dictionary = spark.read.parquet(path).select("tag", "vr")
-    if dictionary.limit(MAX_DICTIONARY_ROWS + 1).count() > MAX_DICTIONARY_ROWS:
+    rows = spark.read.parquet(path).select("tag", "vr").limit(MAX_DICTIONARY_ROWS + 1).collect()
+    if len(rows) > MAX_DICTIONARY_ROWS:
         raise ValueError(f"{path} has more than {MAX_DICTIONARY_ROWS} rows; it is not a tag dictionary")
     vrs = {}
-    for row in dictionary.collect():
+    for row in rows:
         if row.tag and row.vr and len(row.vr) == 2:
             vrs[int(row.tag, 16)] = row.vr
     return vrs
