@@ -179,6 +179,7 @@ class ZipLinesReader(DataSourceReader):
         self.files = list_files(path, "*.zip", True, extensions=(".zip",))
         self.parts = _partitions(options, 2)
         self.on_error = options.get("onError", "skip")
+        self.keep_newline = _bool(options.get("keepNewline"), False)
 
     def partitions(self):
         return split_by_bytes(self.files, self.parts)
@@ -211,14 +212,19 @@ class ZipLinesReader(DataSourceReader):
                 prefix = f"{path}, {info.filename} "
                 for number, line in enumerate(parts, start=1):
                     terminated = not (open_tail and number == len(parts))
-                    yield (prefix + (line[:-1] if terminated and line.endswith("\r") else line),)
+                    if self.keep_newline:
+                        yield (prefix + line + ("\n" if terminated else ""),)
+                    else:
+                        yield (prefix + (line[:-1] if terminated and line.endswith("\r") else line),)
 
 
 class ZipLinesDataSource(DataSource):
     """``Zip``: one provenance-tagged line per text line of every member of every ``*.zip``.
 
     Options: ``path`` (a directory or one archive), ``numPartitions``
-    (default 2; each line is read once whatever the count), ``onError``.
+    (default 2; each line is read once whatever the count), ``onError``
+    (``skip`` by default, or ``fail``), ``keepNewline`` (keep each line's
+    terminator).
     """
 
     @classmethod

@@ -89,6 +89,9 @@ def test_zip_lines_once_per_line(registered, tree):
     assert f"{tree}/text.zip, r.txt one" in expected and f"{tree}/text.zip, r.txt three" in expected
     single = spark.read.format("Zip").load(f"{tree}/text.zip").collect()
     assert len(single) == 5
+    kept = [r.line for r in spark.read.format("Zip").option("keepNewline", "true").load(f"{tree}/text.zip").collect()]
+    prefix = f"{tree}/text.zip, r.txt "
+    assert "".join(line[len(prefix):] for line in kept if line.startswith(prefix)) == "one\r\ntwo\nthree"
 
 
 def test_fake_matches_dataframe_generator(registered):
