@@ -263,6 +263,12 @@ class _Reader:
                         out[key] = element_json(vr or "OW", raw, codec, self.little)
                 continue
             key = tag_key(tag)
+            if vr == "UN" and self.explicit and length != UNDEFINED:
+                # A known attribute sent as UN keeps its value encoding (PS3.5 6.2.2),
+                # so it is decoded with the dictionary's VR.
+                known = implicit_vr(tag, self.extra_vrs)
+                if known not in ("UN", "SQ"):
+                    vr = known
             if vr == "SQ" or (length == UNDEFINED and vr == "UN"):
                 items, pos = self._sequence(length, value, end, codec)
                 if drop is not None and key in drop:

@@ -182,3 +182,11 @@ def test_custom_filter_list_is_trimmed_and_case_folded():
     assert meta["pixel_hash"] == pixel_hash
     text, _, _ = instance_json(data, ())
     assert "7FE00010" in json.loads(text)
+
+
+def test_known_attribute_sent_as_un_keeps_its_vr():
+    elements = [(0x00100020, "UN", b"P7"), (0x00280010, "UN", us(16)), (0x00091001, "UN", b"xy")]
+    meta, _ = read_instance(part10(encode(elements)))
+    assert meta["00100020"] == {"vr": "LO", "Value": ["P7"]}
+    assert meta["00280010"] == {"vr": "US", "Value": [16]}
+    assert meta["00091001"] == {"vr": "UN", "InlineBinary": "eHk="}
