@@ -41,7 +41,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = stage_path(spark, name)
     track_intermediate(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def group_offsets(counts: DataFrame, key: str, count: str, groups: int) -> DataFrame:

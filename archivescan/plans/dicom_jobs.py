@@ -34,6 +34,8 @@ def imaging_files(spark: SparkSession, tables: str) -> DataFrame:
 
 # A DICOM data dictionary has a few thousand entries; anything larger is not one.
 MAX_DICTIONARY_ROWS = 100_000
+# Dictionaries already read, by (local path, modification time, size).
+_DICTIONARY_CACHE: dict = {}
 
 
 def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
@@ -46,8 +48,14 @@ def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
     import os
 
     path = f"{tables}/tag_dictionary.parquet"
-    if "://" not in path and not os.path.exists(path):
-        return None
+    version = None
+    if "://" not in path:
+        if not os.path.exists(path):
+            return None
+        stat = os.stat(path)
+        version = (path, stat.st_mtime_ns, stat.st_size)
+        if version in _DICTIONARY_CACHE:
+            return _DICTIONARY_CACHE[version]
     rows = spark.read.parquet(path).select("tag", "vr").limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:
         raise ValueError(f"{path} has more than {MAX_DICTIONARY_ROWS} rows; it is not a tag dictionary")
@@ -55,6 +63,8 @@ def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
     for row in rows:
         if row.tag and row.vr and len(row.vr) == 2:
             vrs[int(row.tag, 16)] = row.vr
+    if version is not None:
+        _DICTIONARY_CACHE[version] = vrs
     return vrs
 
 
