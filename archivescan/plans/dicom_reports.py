@@ -68,17 +68,31 @@ def top_paths(rows: DataFrame, n: int = 100) -> DataFrame:
 
 
 def archive_skew(per_archive: DataFrame) -> DataFrame:
-    """Archives, median and maximum members per archive, and their ratio."""
-    stats = per_archive.agg(
-        F.count("*").alias("archives"),
-        F.median("members").alias("median_members"),
-        F.max("members").alias("max_members"),
-    )
-    return stats.select(
-        F.col("archives").cast("long"),
+    """Archives, median and maximum members per archive, and their ratio.
+
+    The median is exact without gathering all counts in one task: counts are
+    ranked by the range-partitioned prefix sum (ties broken by archive), and
+    only the one or two middle ranks are kept; with an even number of archives
+    it is the mean of the two middle counts.
+    """
+    from archivescan.operators.rowid import group_offsets
+
+    stats = per_archive.agg(F.count("*").alias("archives"), F.max("members").alias("max_members")).first()
+    archives, max_members = int(stats["archives"]), stats["max_members"]
+    spark = per_archive.sparkSession
+    if archives == 0:
+        return spark.createDataFrame(
+            [], "archives bigint, median_members double, max_members bigint, skew_ratio double")
+    keys = per_archive.select(F.struct("members", "zipfile").alias("_key"), F.lit(1).alias("_one"))
+    ranked = group_offsets(keys, "_key", "_one", archives)
+    middle = {(archives - 1) // 2, archives // 2}
+    median = (ranked.filter(F.col("_offset").isin(*middle))
+              .agg(F.avg(F.col("_key.members")).alias("median_members")))
+    return median.select(
+        F.lit(archives).cast("long").alias("archives"),
         F.col("median_members").cast("double"),
-        F.col("max_members").cast("long"),
-        (F.col("max_members") / F.col("median_members")).cast("double").alias("skew_ratio"),
+        F.lit(max_members).cast("long").alias("max_members"),
+        (F.lit(max_members) / F.col("median_members")).cast("double").alias("skew_ratio"),
     )
 
 

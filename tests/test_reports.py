@@ -228,3 +228,11 @@ def test_multiframe_inventory(spark, sf01, full):
     got = {(r.series_instance_uid, r.modality): [r.instances, r.frames, r.bytes]
            for r in dicom_jobs.dicom_multiframe_inventory(spark, sf01).collect()}
     assert got == dict(want) and got
+
+
+@pytest.mark.parametrize("counts", [[3], [1, 9], [5, 1, 4, 4, 2], [2, 2, 8, 1, 7, 7]])
+def test_archive_skew_median_is_exact(spark, counts):
+    rows = [(f"z{i}", c) for i, c in enumerate(counts)]
+    row = dicom_reports.archive_skew(spark.createDataFrame(rows, "zipfile string, members long")).collect()[0]
+    assert (row.archives, row.median_members, row.max_members) == \
+        (len(counts), float(statistics.median(counts)), max(counts))
