@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from archivescan.llm.token_files import with_end_id
 from archivescan.llm.word_encoder import text_slices, tokenizer_file, word_encoder
@@ -100,8 +101,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
         return (group.drop_columns(["_group"]).append_column("sequence_id", pa.array(np.array(bins) * 2 + first, pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64())))
 
+    placed = StructType([*staged.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     packed = (loose.withColumn("_group", F.pmod(F.xxhash64("_piece"), F.lit(groups)))
-              .groupBy("_group").applyInArrow(pack, staged.schema.add("sequence_id", "long").add("offset", "long")))
+              .groupBy("_group").applyInArrow(pack, placed))
     full = (staged.filter(F.col("length") >= capacity)
             .withColumn("sequence_id", F.col("_piece") * 2).withColumn("offset", F.lit(0).cast("long")))
     return full.unionByName(packed).drop("_piece")
@@ -110,8 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 def pack_documents(documents: DataFrame, length: int = 1024) -> DataFrame:
     """Where each piece of each document goes: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``."""
     pieces = document_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, length=length)
-    placed = pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), length)
-    return placed
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), length)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
