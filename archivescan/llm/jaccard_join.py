@@ -233,11 +233,12 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                           text: str = "text", keep: tuple[str, ...] = (), lookup_rows: int = LOOKUP_ROWS) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` and the columns ``keep`` of every row.
+    """``doc_id, n_shingles, component_id, group_id`` and the columns ``keep`` of every row.
 
     Rows link when their sets of ``words``-word shingles have a Jaccard similarity of
     at least ``percent`` per cent. ``component_id`` is the smallest id that a chain of
     links reaches, the row's own included; null ids count only where a component has no other.
+    ``group_id`` tells components apart even where ids repeat; it is null for texts without words.
     """
     ensure_workers(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
@@ -277,10 +278,26 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
     nodes = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = nodes.join(smallest, "component").select("fingerprint", "size", "component_id")
+    labels = nodes.join(smallest, "component").select("fingerprint", "size", "component_id", F.col("component").alias("group_id"))
     return (members.select("doc_id", "fingerprint", "size", *keep).join(labels, ["fingerprint", "size"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), *keep))
+                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "group_id", *keep))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each near-duplicate group: that with the smallest ``doc_id``. Texts without words all stay.
+
+    Only the keys of rows that go, or that occur twice, are joined to the texts.
+    """
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.coalesce("text", F.lit("")))
+    groups = stage(near_duplicate_groups(documents.withColumn("_key", key), words, percent, keep=("_key",))
+                   .filter("group_id is not null").select("doc_id", "group_id", "_key"), "duplicate-groups")
+    first = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_first"))
+    leaving = groups.join(first, "group_id").filter(F.col("_key") != F.col("_first")).select("_key").distinct()
+    repeated = stage(groups.groupBy("_key").count().filter("count > 1").select("_key").join(leaving, "_key", "left_anti"), "repeated-rows")
+    rows = documents.withColumn("_key", key)
+    once = rows.join(leaving.union(repeated), "_key", "left_anti")
+    return once.unionByName(rows.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

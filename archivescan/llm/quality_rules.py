@@ -69,12 +69,15 @@ def with_text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
         return F.when(twin, F.array(at, at + 1, at + 2)).otherwise(F.array().cast("array<int>"))
 
     repeats = F.size(F.array_distinct(F.flatten(F.transform("_ordered", covered))))
+    # A filter on the counts must run after them. Pushed below, it would sort again for every word,
+    # which the row number, always at least 0, prevents.
+    sorted_once = F.col("_ordered").isNotNull() & (F.monotonically_increasing_id() >= 0)
     return ordered.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(content, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.when(F.col("_ordered").isNull(), 0).otherwise(repeats).cast("long"),
+        "n_repeat_words": F.when(sorted_once, repeats).otherwise(0).cast("long"),
     }).drop("_words", "_lines", "_hashes", "_windows", "_ordered")
 
 

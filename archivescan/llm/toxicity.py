@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from archivescan.llm.text_profiles import fit_logistic, labelled_texts
 from archivescan.llm.word_encoder import text_slices
 from archivescan.session import ensure_workers
 
-# Labelled texts that the model learns from, at most; chosen by a hash of the id.
-TRAINING_ROWS = 12_000
 STEM_LETTERS = range(3, 11)
 
 # Cyrillic and Greek letters that look like the Latin letters below them.
@@ -126,23 +125,9 @@ def learn_exceptions(texts: list[str], toxic: list[bool], weights: dict[str, flo
     return sorted(phrase for phrase, n in seen[False].items() if n >= least and phrase not in seen[True])
 
 
-def _curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression by Newton's method with a light ridge."""
-    x = np.column_stack([np.ones(len(features)), features])
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        ridge = np.diag([1e-3, 0.1, 0.1])
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ beta)
-        beta += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return tuple(float(b) for b in beta)
-
-
-def learn_lexicon(texts: list[str | None], toxic: list[bool]) -> Lexicon:
+def learn_lexicon(texts: pa.Array, labels: np.ndarray) -> Lexicon:
     """Learn weights and exceptions on two thirds of the texts and the curve on the rest."""
-    plain = [folded(text) for text in texts]
+    plain, toxic = [folded(text) for text in texts.to_pylist()], labels.tolist()
     if not any(toxic) or all(toxic):
         return Lexicon({}, [], None)
     own = [zlib.crc32(text.encode("utf-8", "replace")) % 3 != 0 for text in plain]
@@ -154,16 +139,7 @@ def learn_lexicon(texts: list[str | None], toxic: list[bool]) -> Lexicon:
         rest = range(len(plain))
     matcher = automaton(Lexicon(weights, exceptions, None))
     features = np.array([match_features(matcher, plain[i]) for i in rest])
-    return Lexicon(weights, exceptions, _curve(features, np.array([toxic[i] for i in rest], float)))
-
-
-def training_texts(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], list[bool]]:
-    """At most ``rows`` texts with their ``toxic`` labels; ids that disagree on the label are left out."""
-    chosen = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most"))
-              .filter(F.col("toxic") == F.col("_most")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    table = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").limit(2 * rows).toArrow()
-    return table.column("text").to_pylist(), [value == 1 for value in table.column("toxic").to_pylist()]
+    return Lexicon(weights, exceptions, tuple(fit_logistic(features, np.array([toxic[i] for i in rest], float)).tolist()))
 
 
 def with_toxicity(documents: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "toxicity") -> DataFrame:
@@ -194,6 +170,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet").filter(~held_out)
-    lexicon = learn_lexicon(*training_texts(documents, labels))
+    lexicon = learn_lexicon(*labelled_texts(documents, labels, "toxic"))
     return with_toxicity(documents, lexicon, name="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
