@@ -22,6 +22,7 @@ Null and empty texts link with nothing. Repeated rows and ids keep a row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from archivescan.sources.storage import file_system
 # Shared shingles that tasks may hold as a lookup table (12 bytes each); more of them are joined instead.
 LOOKUP_ROWS = 16_000_000
 SLICE = 1 << 20
+# Shingles that a task gathers before it sends them.
+RUN_SHINGLES = 1_000_000
 _random = np.random.default_rng(20_011)
 BYTE_VALUES = _random.integers(1, 2**63, 256, np.uint64)
 WORD_FACTORS = _random.integers(1, 2**62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,7 +97,7 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
     every shingle; a shingle that many rows of a task hold is sent once with its count.
     """
     spark = documents.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def runs(sets: list[np.ndarray]) -> pa.RecordBatch:
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -111,27 +114,30 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
             for rows in text_slices(batch, "text", SLICE):
                 held += (sets := shingle_sets(rows.column("text"), words))
                 size += sum(map(len, sets))
-                if size > 4_000_000:
+                if size > RUN_SHINGLES:
                     yield runs(held)
                     held, size = [], 0
         if size:
             yield runs(held)
 
+    def shared(read: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        shingles = np.concatenate([np.frombuffer(s, np.uint64) for s, _ in read])
+        order = np.argsort(shingles)
+        shingles, counts = shingles[order], np.concatenate([np.frombuffer(c, np.uint32) for _, c in read])[order]
+        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        totals = np.add.reduceat(counts, starts, dtype=np.int64)
+        starts, totals = starts[totals > 1], totals[totals > 1]
+        return pa.RecordBatch.from_arrays([pa.array(shingles[starts].view(np.int64)), pa.array(totals)], ["shingle", "documents"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = [(np.frombuffer(s, np.uint64), np.frombuffer(c, np.uint32)) for batch in batches
-                for s, c in zip(batch.column("shingles").to_pylist(), batch.column("counts").to_pylist())]
-        if read:
-            shingles = np.concatenate([s for s, _ in read])
-            order = np.argsort(shingles)
-            shingles, counts = shingles[order], np.concatenate([c for _, c in read])[order]
-            starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if len(shingles) else shingles[:0].astype(int)
-            totals = np.add.reduceat(counts.astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
-            shared = totals > 1
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[starts][shared].view(np.int64)), pa.array(totals[shared])],
-                                             ["shingle", "documents"])
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, same in groupby(rows, key=lambda row: row[0]):
+            read = [row[1:] for row in same if row[1]]
+            if read:
+                yield shared(read)
 
     return (documents.select("text").mapInArrow(split, "range int, shingles binary, counts binary")
-            .repartition("range").mapInArrow(count, "shingle long, documents long"))
+            .repartition("range").sortWithinPartitions("range").mapInArrow(count, "shingle long, documents long"))
 
 
 _lookup: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -142,12 +148,14 @@ def _shared_table(folder: str) -> tuple[np.ndarray, np.ndarray]:
     if folder not in _lookup:
         import pyarrow.parquet as pq
 
+        _lookup.clear()
         store, inner = file_system(folder)
         table = pq.read_table(inner, filesystem=store)
         shingles = table.column("shingle").to_numpy().view(np.uint64)
         order = np.argsort(shingles)
-        _lookup.clear()
-        _lookup[folder] = shingles[order], table.column("documents").to_numpy()[order].astype(np.uint32)
+        _lookup[folder] = shingles[order], table.column("documents").to_numpy().astype(np.uint32)[order]
+        del table, shingles, order
+        pa.default_memory_pool().release_unused()
     return _lookup[folder]
 
 
