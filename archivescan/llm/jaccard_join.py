@@ -275,11 +275,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
                    .agg(F.min("rank").alias("rank"), F.min("size").alias("size"), F.max("most").alias("most")), "list-groups")
     open_pairs = (groups.alias("a").join(groups.alias("b"), "shingle")
                   .filter((F.col("a.component") < F.col("b.component")) & _may_link("a", "b", percent))
-                  .select("shingle", F.col("a.component").alias("_left"), F.col("b.component").alias("_right")))
+                  .select(F.col("a.component").alias("_left"), "b.*").withColumnRenamed("component", "_right"))
     left = lists.withColumnRenamed("component", "_left").alias("a")
     right = lists.withColumnRenamed("component", "_right").alias("b")
-    rest = (open_pairs.join(left, ["shingle", "_left"]).join(right, ["shingle", "_right"])
-            .filter(_may_link("a", "b", percent))
+    # A member must be able to link with some member of the other group before it meets them all.
+    facing = (open_pairs.alias("b").join(left, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a._left") == F.col("b._left"))
+                                         & _may_link("a", "b", percent)).select("a.*", "b._right").alias("a"))
+    rest = (facing.join(right, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a._right") == F.col("b._right"))
+                        & _may_link("a", "b", percent))
             .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct())
     edges = near.union(stage(_links(rest, sets, percent), "near-links"))
     joined = connected_components(edges.select(F.col("src").alias("node")).union(edges.select("dst")), edges)
