@@ -4,6 +4,8 @@ read its members, and collect output rows into bounded Arrow batches."""
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
 import zlib
 
@@ -41,7 +43,7 @@ def read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes:
     try:
         return archive.read(info)
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError,
-            NotImplementedError, IndexError) as exc:
+            NotImplementedError, IndexError, lzma.LZMAError, struct.error) as exc:
         raise BadMember(str(exc) or type(exc).__name__) from exc
 
 
@@ -81,7 +83,7 @@ class BatchWriter:
 
 
 LOCAL_HEADER_SIZE = 30
-STORED, DEFLATED, BZIP2 = 0, 8, 12
+STORED, DEFLATED, BZIP2, LZMA = 0, 8, 12, 14
 
 
 def raw_member(view, info: zipfile.ZipInfo) -> bytes:
@@ -96,6 +98,9 @@ def raw_member(view, info: zipfile.ZipInfo) -> bytes:
         raise BadMember("missing local file header")
     name_length, extra_length = int.from_bytes(header[26:28], "little"), int.from_bytes(header[28:30], "little")
     start = offset + LOCAL_HEADER_SIZE + name_length + extra_length
+    name = bytes(view[offset + LOCAL_HEADER_SIZE : offset + LOCAL_HEADER_SIZE + name_length])
+    if name.decode("utf-8" if int.from_bytes(header[6:8], "little") & 0x800 else "cp437", "replace") != info.orig_filename:
+        raise BadMember("file names in directory and header differ")
     data = bytes(view[start : start + info.compress_size])
     if len(data) != info.compress_size:
         raise BadMember("member data is truncated")
@@ -116,9 +121,11 @@ def inflate_member(raw: bytes, method: int, crc: int, flags: int = 0) -> bytes:
             import bz2
 
             data = bz2.decompress(raw)
+        elif method == LZMA:
+            data = zipfile.LZMADecompressor().decompress(raw)
         else:
             raise BadMember(f"unsupported compression method {method}")
-    except (zlib.error, OSError, ValueError, EOFError) as exc:
+    except (zlib.error, lzma.LZMAError, struct.error, OSError, ValueError, EOFError) as exc:
         raise BadMember(str(exc) or type(exc).__name__) from exc
     if zlib.crc32(data) & 0xFFFFFFFF != crc:
         raise BadMember("Bad CRC-32")

@@ -252,9 +252,11 @@ class _Reader:
                 # File meta elements belong to the meta group only.
                 pos = self._skip(tag, vr, length, value, end, codec)
                 continue
-            if tag == PIXEL_DATA and top is not None:
+            if tag == PIXEL_DATA and (top is not None or length == UNDEFINED):
+                # An icon inside a sequence may be encapsulated too; only the instance's own pixels are kept apart.
                 raw, pos = self._pixel_value(length, value, end)
-                top["pixels"] = raw
+                if top is not None:
+                    top["pixels"] = raw
                 key = tag_key(tag)
                 if drop is None or key not in drop:
                     if length == UNDEFINED:
@@ -270,7 +272,12 @@ class _Reader:
                 if known not in ("UN", "SQ"):
                     vr = known
             if vr == "SQ" or (length == UNDEFINED and vr == "UN"):
-                items, pos = self._sequence(length, value, end, codec)
+                if vr == "UN" and (self.explicit or not self.little):
+                    # Unknown content of undefined length is always implicit VR little endian (PS3.5 6.2.2).
+                    inner = _Reader(self.buf, explicit=False, little=True, extra_vrs=self.extra_vrs)
+                    items, pos = inner._sequence(length, value, end, codec)
+                else:
+                    items, pos = self._sequence(length, value, end, codec)
                 if drop is not None and key in drop:
                     continue
                 out[key] = {"vr": "SQ", "Value": items} if items else {"vr": "SQ"}

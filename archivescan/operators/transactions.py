@@ -12,15 +12,16 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from archivescan.operators.rowid import stage
+
 RAW_COLUMNS = ("transaction_id", "card_id", "transaction_amount", "transaction_date", "merchant", "status")
 TYPED_COLUMNS = RAW_COLUMNS
 RAW_SCHEMA = ", ".join(f"{c} STRING" for c in RAW_COLUMNS)
 
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _trimmed(name: str) -> Column:
@@ -31,17 +32,17 @@ def validity_checks() -> dict[str, Column]:
     """Column name → condition that is true only for a valid value (null counts as invalid)."""
     amount = _trimmed("transaction_amount")
     amount_value = amount.try_cast("decimal(38,10)")
-    fraction = F.regexp_extract(amount, r"\.([0-9]+)$", 1)
+    fraction = F.regexp_extract(amount, r"\.([0-9]+)\z", 1)
     date_text = F.col("transaction_date")
     return {
         "transaction_id": F.col("transaction_id").rlike(UUID_PATTERN),
-        "card_id": F.col("card_id").rlike(r"^[1-9][0-9]{0,3}$")
+        "card_id": F.col("card_id").rlike(r"^[1-9][0-9]{0,3}\z")
                    & F.col("card_id").cast("int").between(1, 2000),
-        "transaction_amount": amount.rlike(r"^[0-9]+(\.[0-9]+)?$")
-                              & fraction.rlike(r"^([0-9]0*)?$")
+        "transaction_amount": amount.rlike(r"^[0-9]+(\.[0-9]+)?\z")
+                              & fraction.rlike(r"^([0-9]0*)?\z")
                               & amount_value.between(F.lit(0.1).cast("decimal(38,10)"),
                                                      F.lit(10000).cast("decimal(38,10)")),
-        "transaction_date": date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        "transaction_date": date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
                             & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull(),
         "merchant": _trimmed("merchant") != "",
         "status": F.lower(_trimmed("status")).isin("approved", "declined"),
@@ -90,20 +91,20 @@ class DedupResult:
     conflicts: DataFrame
 
 
-def dedup_transactions(typed: DataFrame, source: str | None = None, cache: bool = False) -> DedupResult:
+def dedup_transactions(typed: DataFrame, source: str | None = None, reread: bool = False) -> DedupResult:
     """Collapse exact copies per ``transaction_id``; ids whose copies differ give no row.
 
     With ``source`` naming a column, ``sources`` counts distinct sources per id.
-    ``cache=True`` keeps the per-id aggregate (memory and disk) for callers
-    that read both the unique rows and the conflicts, so the shuffle runs once.
+    ``reread=True`` writes the per-id aggregate once for callers that read both
+    the unique rows and the conflicts, so the shuffle runs once.
     """
     value = F.struct(*[F.col(c) for c in TYPED_COLUMNS[1:]])
     aggs = [F.count("*").alias("copies"), F.min(value).alias("lo"), F.max(value).alias("hi")]
     if source:
         aggs += [F.min(source).alias("_src_lo"), F.max(source).alias("_src_hi")]
     grouped = typed.groupBy("transaction_id").agg(*aggs)
-    if cache:
-        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    if reread:
+        grouped = stage(grouped, "transaction-copies")
     agreeing = grouped.filter(F.col("lo") == F.col("hi"))
     columns = [F.col("transaction_id")] + [F.col(f"lo.{c}").alias(c) for c in TYPED_COLUMNS[1:]] + ["copies"]
     if source:
@@ -194,10 +195,10 @@ def approx_distinct_cards(dedup: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count("*").alias("transactions"), F.approx_count_distinct("card_id", rsd).alias("cards")))
 
 
-# Syllables and company suffixes from which the generator builds merchant names.
+# Syllables and endings from which the generator builds merchant names.
 NAME_SYLLABLES = ("ari", "bel", "ced", "dor", "el", "gar", "ka", "lo", "mer", "mon", "ny", "ost",
                   "phi", "qu", "rin", "sa", "tis", "tor", "ul", "um", "van", "wen", "xo", "zel")
-COMPANY_SUFFIXES = ("Inc", "and Sons", "LLC", "Group", "PLC", "Ltd")
+COMPANY_SUFFIXES = ("Holdings", "Trading", "Stores", "Works", "Market", "Supply")
 
 
 def _hash(seed: int, tag: str) -> Column:

@@ -253,7 +253,7 @@ def strict_scan(files: DataFrame, extra_vrs: dict | None = None) -> DataFrame:
                                   extra_vrs=extra_vrs))
 
 
-def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
+def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "2026-07-01T00:00:00Z") -> DataFrame:
     """Two runs into one table: files that arrived before ``cutoff``, then everything.
 
     The second run anti-joins the listing with the paths already loaded
@@ -264,7 +264,7 @@ def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "20
     files = select_files(imaging_files(spark, tables), glob=INGEST_GLOB, recursive=True)
     table = stage_path(spark, "incremental")
     vrs = dictionary_vrs(spark, tables)
-    incremental_ingest(files.filter(F.col("modification_time") < F.to_timestamp(F.lit(cutoff))), table,
+    incremental_ingest(files.filter(F.col("modification_time") < F.lit(cutoff).cast("timestamp")), table,
                        extra_vrs=vrs)
     incremental_ingest(files, table, extra_vrs=vrs)
     return spark.read.parquet(table).select("rowid", "path", "meta")

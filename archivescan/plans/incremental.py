@@ -1,10 +1,9 @@
 """Incremental ingest: add newly arrived archives to an existing metadata table.
 
-The table is a Parquet folder keyed by file path. A run anti-joins the
-listing with the file paths already in the table on the narrow ``path``
-column, before any file bytes are read, scans only the remaining files, and
-appends them with row ids above the table's current maximum. Running the same
-input again finds nothing new and leaves the table unchanged.
+The table is a Parquet folder; a folder beside it records the path of every
+file that a run scanned. A run compares the listing with these paths alone, reads
+only the remaining files, and appends their rows with ids above the table's
+current maximum. The same input again finds nothing new.
 """
 
 from __future__ import annotations
@@ -14,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from archivescan.operators.dicom_scan import scan_dicom
+from archivescan.operators.rowid import stage
+
+# Paths of new files that are broadcast to the scan, about 100 bytes each.
+BROADCAST_PATHS = 200_000
 
 
 def _existing(spark, table: str):
@@ -23,21 +26,32 @@ def _existing(spark, table: str):
         return None
 
 
+def unread_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of ``files`` whose ``path`` is not in ``seen``; only paths are compared and shuffled.
+
+    Up to ``BROADCAST_PATHS`` chosen paths go to the tasks that read the files, so no bytes are moved.
+    """
+    new = stage(files.select("path").join(seen.select("path"), "path", "left_anti").distinct(), "new-paths")
+    return files.join(F.broadcast(new) if new.count() <= BROADCAST_PATHS else new, "path", "left_semi")
+
+
 def incremental_ingest(files: DataFrame, table: str, **scan_options) -> int:
-    """Append the instances of files not yet in ``table``; returns the rows added."""
+    """Append the instances of files not yet scanned into ``table``; returns the rows added.
+
+    Every scanned file is recorded next to the table, so files without instances are not read again.
+    """
     spark = files.sparkSession
-    existing = _existing(spark, table)
+    existing, seen = _existing(spark, table), _existing(spark, f"{table}-files")
     base = 0
+    if seen is not None:
+        files = unread_files(files, seen)
     if existing is not None:
-        loaded = existing.select("file_path").distinct()
-        files = files.join(loaded.withColumnRenamed("file_path", "path"), "path", "left_anti")
         base = existing.agg(F.coalesce(F.max("rowid"), F.lit(0))).first()[0]
     scan = scan_dicom(files, **scan_options)
-    new = scan.instances.select((F.col("rowid") + F.lit(base)).alias("rowid"), "path", "meta", "file_path",
-                                "modification_time")
+    new = stage(scan.instances.select((F.col("rowid") + F.lit(base)).alias("rowid"), "path", "meta", "file_path",
+                                      "modification_time"), "new-instances")
     added = new.count()
-    if added:
+    if added or existing is None:
         new.write.mode("append").parquet(table)
-    elif existing is None:
-        new.write.mode("overwrite").parquet(table)
+    files.select("path").write.mode("append").parquet(f"{table}-files")
     return added

@@ -3,12 +3,12 @@ CSV exports inside ``text_archives``."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivescan.operators import sinks
 from archivescan.operators import transactions as tx
+from archivescan.operators.rowid import stage
 from archivescan.plans.dicom_jobs import _unique_name
 from archivescan.plans.text_jobs import zip_text_lines
 from archivescan.session import stage_path
@@ -34,7 +34,7 @@ def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
 
 def transactions_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """One row per agreeing transaction id; conflicting ids go to a conflicts table."""
-    result = tx.dedup_transactions(tx.clean_transactions(raw_transactions(spark, tables)).valid, cache=True)
+    result = tx.dedup_transactions(tx.clean_transactions(raw_transactions(spark, tables)).valid, reread=True)
     sinks.save_table(result.conflicts, _unique_name("transactions_conflicts"),
                      path=stage_path(spark, "conflicts"))
     return result.unique
@@ -87,13 +87,13 @@ def transactions_all_sources_clean(spark: SparkSession, tables: str) -> DataFram
     raw = raw_transactions(spark, tables).withColumn("source", F.lit("card_transactions"))
     zipped = (tx.csv_records(zip_text_lines(spark, tables))
               .select(*tx.RAW_COLUMNS).withColumn("source", F.lit("text_archives")))
-    # Read three times (quarantine, per-id aggregate, conflicts): keep the
-    # combined input cached instead of re-parsing the zipped CSV lines.
-    combined = raw.unionByName(zipped).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read three times (quarantine, per-id aggregate, conflicts): write the
+    # combined input once instead of parsing the zipped CSV lines again.
+    combined = stage(raw.unionByName(zipped), "combined-transactions")
     cleaned = tx.clean_transactions(combined, keep=("source",))
     sinks.save_table(cleaned.invalid, _unique_name("transactions_quarantine"),
                      path=stage_path(spark, "quarantine"))
-    result = tx.dedup_transactions(cleaned.valid, source="source", cache=True)
+    result = tx.dedup_transactions(cleaned.valid, source="source", reread=True)
     sinks.save_table(result.conflicts, _unique_name("transactions_conflicts"),
                      path=stage_path(spark, "conflicts"))
     return result.unique
