@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
-WORDS_KEPT = 400_000
+WORDS_KEPT = 900_000
+LIST_WORDS = 500
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -53,22 +54,32 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words_kept = words_kept
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _forget(self, keep: int) -> None:
+        """Keep the ids of the first ``keep`` words; common words are met first."""
+        self.known = dict(islice(self.known.items(), keep))
+        self.ends = self.ends[:keep + 1].copy()
+        self.ids = self.ids[:self.ends[-1]].copy()
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has; the library takes lists of words far faster than single ones."""
+        texts = [word.decode() for word in words]
+        lists = [texts[at:at + LIST_WORDS] for at in range(0, len(texts), LIST_WORDS)]
+        found = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        lengths = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=len(own)) for e, own in zip(found, lists)])
+        return ids, lengths
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         fresh = [word for word in words if word not in self.known]
         if len(self.known) + len(fresh) > self.words_kept and self.known:
-            self._forget()
-            fresh = words
+            self._forget(self.words_kept // 2)
+            fresh = [word for word in words if word not in self.known]
         if fresh:
-            found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+            ids, lengths = self._encode(fresh)
+            self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.known.update(zip(fresh, count(len(self.known))))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
