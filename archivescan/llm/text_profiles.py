@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Labelled texts that a model learns from, at most; chosen by a hash of the id.
 TRAINING_ROWS = 12_000
 PAIR_BINS = 256
+# Texts are profiled in parts of about this size, as the work takes many times their memory.
+SLICE_BYTES = 5 << 20
 PROFILE_SIZE = PAIR_BINS + 2
 
 
@@ -19,6 +21,9 @@ def text_profiles(texts: pa.Array) -> np.ndarray:
 
     Evenness is low where few pairs repeat all over. Null and empty texts give zeros.
     """
+    if texts.nbytes > SLICE_BYTES and len(texts) > 1:
+        half = len(texts) // 2
+        return np.vstack([text_profiles(texts[:half]), text_profiles(texts[half:])])
     texts = pc.fill_null(texts, "").cast(pa.string())
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
     profiles = np.zeros((len(texts), PROFILE_SIZE))
