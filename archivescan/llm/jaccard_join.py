@@ -22,7 +22,6 @@ Null and empty texts link with nothing. Repeated rows and ids keep a row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -103,10 +102,11 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         cuts = np.searchsorted(shingles, [(k << 64) // ranges for k in range(1, ranges)])
         cuts = [0, *cuts.tolist(), len(shingles)]
+        filled = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.RecordBatch.from_pydict({
-            "range": pa.array(range(ranges), pa.int32()),
-            "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-            "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]})
+            "range": pa.array([k for k, _, _ in filled], pa.int32()),
+            "shingles": [shingles[a:b].tobytes() for _, a, b in filled],
+            "counts": [counts[a:b].astype(np.uint32).tobytes() for _, a, b in filled]})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -120,41 +120,48 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
         if size:
             yield runs(held)
 
-    def shared(read: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        shingles = np.concatenate([np.frombuffer(s, np.uint64) for s, _ in read])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.frombuffer(shingles.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32))
+                for batch in batches for shingles, counts in zip(batch.column("shingles"), batch.column("counts"))]
+        if not held:
+            return
+        shingles, counts = (np.concatenate(parts) for parts in zip(*held))
+        del held
         order = np.argsort(shingles)
-        shingles, counts = shingles[order], np.concatenate([np.frombuffer(c, np.uint32) for _, c in read])[order]
+        shingles, counts = shingles[order], counts[order]
         starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
         totals = np.add.reduceat(counts, starts, dtype=np.int64)
         starts, totals = starts[totals > 1], totals[totals > 1]
-        return pa.RecordBatch.from_arrays([pa.array(shingles[starts].view(np.int64)), pa.array(totals)], ["shingle", "documents"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, same in groupby(rows, key=lambda row: row[0]):
-            read = [row[1:] for row in same if row[1]]
-            if read:
-                yield shared(read)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[starts].view(np.int64)), pa.array(totals)], ["shingle", "documents"])
 
+    # One range is one partition, so the files written from this follow each other in order.
     return (documents.select("text").mapInArrow(split, "range int, shingles binary, counts binary")
-            .repartition("range").sortWithinPartitions("range").mapInArrow(count, "shingle long, documents long"))
+            .repartitionById(ranges, "range").select("shingles", "counts").mapInArrow(count, "shingle long, documents long"))
 
 
 _lookup: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _shared_table(folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shared shingles and their document counts, read once by each Python worker."""
+def _shared_table(folder: str, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shared shingles and their document counts, read once by each Python worker.
+
+    The files are in order, so the table fills in place and never exists twice in memory.
+    """
     if folder not in _lookup:
         import pyarrow.parquet as pq
+        from pyarrow.fs import FileSelector
 
         _lookup.clear()
         store, inner = file_system(folder)
-        table = pq.read_table(inner, filesystem=store)
-        shingles = table.column("shingle").to_numpy().view(np.uint64)
-        order = np.argsort(shingles)
-        _lookup[folder] = shingles[order], table.column("documents").to_numpy().astype(np.uint32)[order]
-        del table, shingles, order
+        parts = {int(file.base_name.split("-")[1]): file.path for file in store.get_file_info(FileSelector(inner))
+                 if file.base_name.startswith("part-")}
+        shingles, documents, end = np.empty(rows, np.uint64), np.empty(rows, np.uint32), 0
+        for _, path in sorted(parts.items()):
+            part = pq.read_table(path, filesystem=store)
+            start, end = end, end + len(part)
+            shingles[start:end] = part.column("shingle").to_numpy().view(np.uint64)
+            documents[start:end] = part.column("documents").to_numpy()
+        _lookup[folder] = shingles, documents
         pa.default_memory_pool().release_unused()
     return _lookup[folder]
 
@@ -167,11 +174,12 @@ MEMBERS = "size long, fingerprint long, lone long, prefix array<long>, shingles
 
 
 def _members_by_lookup(documents: DataFrame, shared: DataFrame, words: int, percent: int) -> DataFrame:
-    folder = shared.inputFiles()[0].rpartition("/")[0] if shared.inputFiles() else ""
+    total = shared.count()
+    folder = shared.inputFiles()[0].rpartition("/")[0] if total else ""
     others = [field.name for field in documents.schema if field.name != "text"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, documents_of = _shared_table(folder) if folder else (np.zeros(0, np.uint64), np.zeros(0, np.uint32))
+        known, documents_of = _shared_table(folder, total) if folder else (np.zeros(0, np.uint64), np.zeros(0, np.uint32))
         for batch in batches:
             for rows in text_slices(batch, "text", SLICE):
                 sets = shingle_sets(rows.column("text"), words)
