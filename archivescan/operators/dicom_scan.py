@@ -404,14 +404,19 @@ def scan_dicom_paths(files: DataFrame, drop_tags=DEFAULT_DROP_TAGS, on_error: st
 
 
 def spread(rows: DataFrame, num_partitions: int | None) -> DataFrame:
-    """Repartition file rows by path when asked, or when the input has too few
-    partitions to keep the cluster busy (a listing table stored as one file)."""
-    if num_partitions is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() >= cores:
-            return rows
-        num_partitions = cores
-    return rows.repartition(int(num_partitions), "path")
+    """Give file rows the wanted number of tasks, by default at least one for each core.
+
+    Input splits are joined for fewer tasks. File bytes are shuffled only where a
+    table has fewer splits than wanted tasks, such as a small one stored as one file.
+    """
+    splits = rows.rdd.getNumPartitions()
+    wanted = int(num_partitions or max(splits, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.coalesce(wanted) if wanted <= splits else rows.repartition(wanted, "path")
+
+
+def vrs_by_tag(entries) -> dict[int, str]:
+    """Value representations by tag number from ``(tag, vr)`` pairs; entries without a single VR are left out."""
+    return {int(tag, 16): vr for tag, vr in entries if tag and vr and len(vr) == 2}
 
 
 def ingest_rows(scan: DicomScan) -> DataFrame:

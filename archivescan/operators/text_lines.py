@@ -16,6 +16,7 @@ and reports it; ``fail`` stops the job with an error naming the archive.
 from __future__ import annotations
 
 import functools
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ from archivescan.session import bounded_file_batches, ensure_workers
 
 # Target chunk size; a single longer line makes a longer chunk.
 CHUNK_BYTES = 4 * 1024 * 1024
+# Control characters of Latin-1, without tab, line feed, form feed and carriage return.
+LATIN1_CONTROLS = re.compile(rb"[\x00-\x08\x0b\x0e-\x1f\x7f-\x9f]")
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -41,6 +44,8 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("bytes", T.LongType()),
     T.StructField("sha1", T.StringType()),
     T.StructField("utf8", T.BooleanType()),
+    T.StructField("bad_offset", T.LongType()),
+    T.StructField("latin1", T.BooleanType()),
     T.StructField("reason", T.StringType()),
     T.StructField("method", T.IntegerType()),
     T.StructField("crc", T.LongType()),
@@ -73,11 +78,11 @@ def _emit_member(writer, reject, path, mtime, index, name, data, chunk_bytes):
     """Chunk rows of one member's bytes; yields full batches."""
     import hashlib
 
+    utf8, bad_offset, latin1 = True, None, None
     try:
         data.decode("utf-8")
-        utf8 = True
     except UnicodeDecodeError as exc:
-        utf8 = False
+        utf8, bad_offset, latin1 = False, exc.start, not LATIN1_CONTROLS.search(data)
         if reject(path, mtime, index, name, "not_utf8", exc):
             yield writer.flush()
     digest = hashlib.sha1(data).hexdigest()
@@ -86,7 +91,8 @@ def _emit_member(writer, reject, path, mtime, index, name, data, chunk_bytes):
     for number, (_, piece) in enumerate(pieces):
         full = writer.add(len(piece), archive=path, mtime_us=mtime, member_index=index, member=name,
                           chunk=number, first_line=first_line, content=piece,
-                          last_chunk=number == len(pieces) - 1, bytes=len(data), sha1=digest, utf8=utf8)
+                          last_chunk=number == len(pieces) - 1, bytes=len(data), sha1=digest, utf8=utf8,
+                          bad_offset=bad_offset, latin1=latin1)
         first_line += piece.count(b"\n")
         if full:
             yield writer.flush()
@@ -285,6 +291,15 @@ def member_stats(chunks: DataFrame) -> DataFrame:
                     "final_newline", "utf8"))
 
 
+def member_encodings(chunks: DataFrame) -> DataFrame:
+    """Per member: ``utf8``, else ``latin1`` when no byte is a control character but white space, else ``neither``.
+
+    ``bad_offset`` is where the first invalid UTF-8 sequence starts.
+    """
+    encoding = F.when(F.col("utf8"), "utf8").when(F.col("latin1"), "latin1").otherwise("neither")
+    return chunks.filter(F.col("chunk") == 0).select("archive", "member_index", "member", encoding.alias("encoding"), "bad_offset")
+
+
 def duplicate_members(chunks: DataFrame) -> DataFrame:
     """Members stored more than once with identical, non-empty bytes."""
     members = (chunks.filter((F.col("chunk") == 0) & (F.col("bytes") > 0))

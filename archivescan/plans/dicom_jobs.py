@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivescan.operators import dicom_columns as cols
 from archivescan.operators import sinks
 from archivescan.operators.archives import expand_members
-from archivescan.operators.dicom_scan import DicomScan, ingest_rows, scan_dicom
+from archivescan.operators.dicom_scan import DicomScan, ingest_rows, scan_dicom, vrs_by_tag
 from archivescan.plans import dicom_reports as reports
 from archivescan.session import stage_path
 from archivescan.sources.files import (extension_is, inventory, named_file, read_listing_table, require_root,
@@ -32,40 +33,20 @@ def imaging_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_listing_table(spark, f"{tables}/dicom_files.parquet")
 
 
-# A DICOM data dictionary has a few thousand entries; anything larger is not one.
-MAX_DICTIONARY_ROWS = 100_000
-# Dictionaries already read, by (local path, modification time, size).
-_DICTIONARY_CACHE: dict = {}
-
-
 def dictionary_vrs(spark: SparkSession, tables: str) -> dict | None:
     """Value representations from ``tag_dictionary``, for decoding implicit-VR datasets.
 
-    The dictionary is a fixed reference table, so it is collected (after a
-    size check) and shipped with the scan's tasks. None when the folder has
-    no dictionary.
+    The dictionary is reference data with one row for each attribute that DICOM
+    defines, whatever the number of files, so it is collected and shipped with the
+    scan's tasks. None when the folder has no dictionary.
     """
-    import os
-
-    path = f"{tables}/tag_dictionary.parquet"
-    version = None
-    if "://" not in path:
-        if not os.path.exists(path):
+    try:
+        dictionary = spark.read.parquet(f"{tables}/tag_dictionary.parquet")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
-        stat = os.stat(path)
-        version = (path, stat.st_mtime_ns, stat.st_size)
-        if version in _DICTIONARY_CACHE:
-            return _DICTIONARY_CACHE[version]
-    rows = spark.read.parquet(path).select("tag", "vr").limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{path} has more than {MAX_DICTIONARY_ROWS} rows; it is not a tag dictionary")
-    vrs = {}
-    for row in rows:
-        if row.tag and row.vr and len(row.vr) == 2:
-            vrs[int(row.tag, 16)] = row.vr
-    if version is not None:
-        _DICTIONARY_CACHE[version] = vrs
-    return vrs
+        raise
+    return vrs_by_tag(dictionary.select("tag", "vr").collect())
 
 
 def ingest_scan(spark: SparkSession, tables: str, root: str | None = None, glob: str = INGEST_GLOB,

@@ -8,6 +8,7 @@ depth; bad archives and members are skipped and reported.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from archivescan.operators import sinks
 from archivescan.operators import text_lines as text
@@ -50,8 +51,6 @@ def zip_text_lines_single(spark: SparkSession, tables: str, path: str | None = N
 
     Without ``path``, the largest archive in the listing is read.
     """
-    from pyspark.sql import functions as F
-
     files = text_files(spark, tables)
     if path is None:
         largest = (files.filter(F.lower("path").endswith(".zip")).select("path", "length")
@@ -67,6 +66,15 @@ def zip_text_member_stats(spark: SparkSession, tables: str) -> DataFrame:
     return text.member_stats(text_scan(spark, tables).chunks)
 
 
+def zip_text_encoding_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per text member of the new and the legacy exports: its encoding, and where UTF-8 first breaks."""
+    reports = []
+    for table in ("text_archives", "text_legacy_archives"):
+        files = select_files(read_listing_table(spark, f"{tables}/{table}.parquet"), glob=TEXT_GLOB, recursive=True)
+        reports.append(text.member_encodings(text.scan_text(files).chunks).select(F.lit(table).alias("source"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
 def zip_text_bad_members(spark: SparkSession, tables: str) -> DataFrame:
     """Archives and members the line reader skips, also written as a quarantine table."""
     name = _unique_name("text_quarantine")

@@ -67,7 +67,7 @@ def list_files(path: str, glob: str | None, recursive: bool, extensions=(".zip",
         raise FileNotFoundError(path)
     if info.type == fs.FileType.File:
         if not inner.lower().endswith(tuple(extensions)):
-            raise ValueError(f"File {path} does not have an allowed extension ({', '.join(extensions)})")
+            raise ValueError(f"cannot read {path}: its name must end in {' or '.join(extensions)}")
         return [(prefix + inner, info.size)]
     found = []
     for entry in filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive)):
@@ -119,6 +119,16 @@ def _partitions(options, default: int) -> int:
     return n
 
 
+def _dictionary_vrs(path: str) -> dict[int, str]:
+    import pyarrow.parquet as pq
+
+    from archivescan.operators.dicom_scan import vrs_by_tag
+
+    filesystem, inner, _ = _filesystem(path)
+    entries = pq.read_table(inner, filesystem=filesystem, columns=["tag", "vr"])
+    return vrs_by_tag(zip(entries.column("tag").to_pylist(), entries.column("vr").to_pylist()))
+
+
 class ZipDicomReader(DataSourceReader):
     def __init__(self, options):
         path = options.get("path")
@@ -129,6 +139,7 @@ class ZipDicomReader(DataSourceReader):
         self.parts = _partitions(options, 2)
         self.drop = normalise_tag_list(options.get("dicomKeysFilter", ",".join(DEFAULT_DROP_TAGS)))
         self.on_error = options.get("onError", "fail")
+        self.vrs = _dictionary_vrs(options["tagDictionary"]) if options.get("tagDictionary") else None
 
     def partitions(self):
         return split_by_bytes(self.files, self.parts)
@@ -143,7 +154,7 @@ class ZipDicomReader(DataSourceReader):
             batch = pa.RecordBatch.from_pydict(
                 {"path": [path], "mtime_us": [0], "content": [content]},
                 schema=pa.schema([("path", pa.string()), ("mtime_us", pa.int64()), ("content", pa.binary())]))
-            for out in _scan_batches(iter([batch]), self.drop, None, self.on_error):
+            for out in _scan_batches(iter([batch]), self.drop, self.vrs, self.on_error):
                 rows = out.to_pydict()
                 for ordinal, row_path, meta, reason in zip(rows["ordinal"], rows["path"], rows["meta"],
                                                            rows["reason"]):
@@ -157,7 +168,8 @@ class ZipDicomDataSource(DataSource):
     Options: ``path``, ``pathGlobFilter`` (default ``*.zip``),
     ``recursiveFileLookup`` (default true), ``numPartitions`` (default 2, at
     most that many tasks), ``dicomKeysFilter`` (comma-separated tags to drop),
-    ``onError`` (``fail`` or ``skip``).
+    ``onError`` (``fail`` or ``skip``), ``tagDictionary`` (a Parquet file or folder
+    with the columns ``tag`` and ``vr``, to decode files that store no VRs).
     """
 
     @classmethod

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -164,3 +165,18 @@ def test_path_mode_text_scan_matches_content_scan(spark, sf001):
     key = lambda r: (r[0], r[1] if r[1] is not None else -1)
     assert sorted((tuple(r) for r in by_path.rejections.collect()), key=key) == \
         sorted((tuple(r) for r in by_content.rejections.collect()), key=key)
+
+
+def test_zipdcm_decodes_with_a_tag_dictionary(registered, tree):
+    spark = registered
+    folder = tempfile.mkdtemp(prefix="archivescan-dictionary-")
+    # An attribute that only the caller's dictionary knows, made up for the test.
+    data = part10(encode([(0x00080018, "UI", b"9.1"), (0x00191234, "SH", b"abcd")], explicit=False), IMPLICIT_LE, "9.1")
+    with open(f"{folder}/one.zip", "wb") as handle:
+        handle.write(make_zip([("1.dcm", data)]))
+    spark.createDataFrame([("00191234", "SH"), ("00080018", "UI")], "tag string, vr string").write.parquet(f"{folder}/tags")
+    read = spark.read.format("zipdcm")
+    plain = json.loads(read.load(folder).first().meta)["00191234"]
+    named = json.loads(read.option("tagDictionary", f"{folder}/tags").load(folder).first().meta)["00191234"]
+    assert plain["vr"] == "UN"
+    assert named == {"vr": "SH", "Value": ["abcd"]}

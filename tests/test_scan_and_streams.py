@@ -149,13 +149,15 @@ def test_stream_dedup_and_hourly_arrivals(spark):
     write_batch(spark, landing, "b2", [("/l/x/a.zip", a, T0 + dt.timedelta(hours=3)),
                                        ("/l/b.zip", make_zip([("1.dcm", instance("2.1"))]),
                                         T0 + dt.timedelta(hours=3))])
-    out, checkpoint = stage_path(spark, "d"), stage_path(spark, "dc")
-    firsts = dicom_stream.first_deliveries(dicom_stream.instance_stream(stream_of(spark, landing)))
-    query = (firsts.writeStream.outputMode("append").format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = sorted((r.sop_instance_uid, r.path) for r in spark.read.parquet(out).collect())
-    assert got == [("1.1", "/l/y.zip::1.dcm"), ("1.2", "/l/y.zip::2.dcm"), ("2.1", "/l/b.zip::1.dcm")]
+    uids, seen = stage_path(spark, "d"), stage_path(spark, "dc")
+
+    def firsts():
+        found = dicom_stream.first_deliveries(dicom_stream.instance_stream(stream_of(spark, landing)))
+        sinks.start_upserts(found, uids, seen).awaitTermination()
+        latest = sinks.read_latest(spark, uids, ["sop_instance_uid"], ["path", "modification_time"])
+        return sorted((r.sop_instance_uid, r.path) for r in latest.collect())
+
+    assert firsts() == [("1.1", "/l/y.zip::1.dcm"), ("1.2", "/l/y.zip::2.dcm"), ("2.1", "/l/b.zip::1.dcm")]
 
     out, checkpoint = stage_path(spark, "h"), stage_path(spark, "hc")
     counts = dicom_stream.hourly_arrivals(dicom_stream.file_modality_counts(stream_of(spark, landing)))
@@ -167,6 +169,10 @@ def test_stream_dedup_and_hourly_arrivals(spark):
     later = dt.datetime(2026, 3, 1, 13, 0)
     assert got == [(hour, "CT", 2, 2), (hour, "MR", 2, 2), (later, "CT", 2, 2), (later, "MR", 1, 1)]
 
+    # After a restart, a later micro-batch brings an equally early copy with a smaller path.
+    write_batch(spark, landing, "b3", [("/l/c.zip", make_zip([("1.dcm", instance("1.1"))]), T0)])
+    assert firsts() == [("1.1", "/l/c.zip::1.dcm"), ("1.2", "/l/y.zip::2.dcm"), ("2.1", "/l/b.zip::1.dcm")]
+
 
 def test_text_stream_lines(spark):
     landing = tempfile.mkdtemp(prefix="archivescan-landing-")

@@ -158,3 +158,20 @@ def test_missing_root_is_an_error(spark, sf001):
         text_jobs.text_scan(spark, sf001, root="/landing/none")
     lines = text.chunk_lines(text_jobs.text_scan(spark, sf001, root="/landing/exports/weekly").chunks).collect()
     assert lines and all(r.archive.startswith("/landing/exports/weekly/") for r in lines)
+
+
+def test_member_encodings(spark):
+    # Deliberately broken encodings, made up for the test.
+    members = [("ok", "gr\u00fc\u00df".encode()), ("empty", b""), ("bom", b"\xef\xbb\xbfa"), ("latin", b"ab\ngr\xfc\xdf\r\n\t\x0c"),
+               ("control", b"a\x00\xff"), ("overlong", b"abc\xc0\xaf"), ("cut", "xy\u20ac".encode()[:-1]), ("surrogate", b"\xed\xa0\x80")]
+    chunks = text.scan_text(listing(spark, [("/e/a.zip", make_zip(members))]), chunk_bytes=4).chunks
+    got = [tuple(r)[2:] for r in text.member_encodings(chunks).orderBy("member_index").collect()]
+    assert got == [("ok", "utf8", None), ("empty", "utf8", None), ("bom", "utf8", None), ("latin", "latin1", 5),
+                   ("control", "neither", 2), ("overlong", "latin1", 3), ("cut", "neither", 2), ("surrogate", "neither", 0)]
+
+
+def test_encoding_report_agrees_with_member_statistics(spark, sf001):
+    valid = {(r.archive, r.member_index): r.utf8 for r in text_jobs.zip_text_member_stats(spark, sf001).collect()}
+    report = text_jobs.zip_text_encoding_report(spark, sf001).collect()
+    assert {(r.archive, r.member_index): r.encoding == "utf8" for r in report if r.source == "text_archives"} == valid
+    assert all((r.bad_offset is None) == (r.encoding == "utf8") for r in report)
