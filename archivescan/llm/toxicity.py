@@ -95,14 +95,13 @@ def _stems(word: str) -> list[str]:
 def learn_weights(texts: list[str], toxic: list[bool], least: int = 3, purity: float = 0.9) -> dict[str, float]:
     """Shortest word beginnings that at least ``least`` toxic texts hold and few harmless ones."""
     bad, good = Counter(), Counter()
-    words = [set(text.split()) for text in texts]
-    for own, label in zip(words, toxic):
+    for text, label in zip(texts, toxic):
         if label:
-            bad.update({stem for word in own for stem in _stems(word)})
+            bad.update({stem for word in set(text.split()) for stem in _stems(word)})
     bad = Counter({stem: n for stem, n in bad.items() if n >= least})
-    for own, label in zip(words, toxic):
+    for text, label in zip(texts, toxic):
         if not label:
-            good.update({stem for word in own for stem in _stems(word) if stem in bad})
+            good.update({stem for word in set(text.split()) for stem in _stems(word) if stem in bad})
     n_bad, n_good = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
     weights: dict[str, float] = {}
     for stem in sorted(bad, key=lambda stem: (len(stem), stem)):
