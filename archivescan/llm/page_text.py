@@ -32,6 +32,8 @@ from archivescan.session import ensure_workers
 CONTAINERS = frozenset("body div section article main nav header footer aside form ul ol dl table figure details".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figcaption caption summary address hr".split())
 SPACES = frozenset(["br", "img", "wbr"])
+# Elements whose content is never shown; they don't end the paragraph around them.
+UNSEEN_TAGS = frozenset(["script", "style", "title"])
 # Elements that never hold article text.
 BOILERPLATE_TAGS = frozenset("head nav footer aside form noscript template button select textarea svg iframe object "
                              "dialog menu".split())
@@ -70,6 +72,7 @@ class PageTree(HTMLParser):
         self.open = [("page", self.root)]  # element and node, None inside boilerplate
         self.blocks: list[tuple[Node, str]] = []
         self.words: list[str] = []
+        self.unseen = False
         self.feed(html)
         self.close()
         self._end_block()
@@ -82,6 +85,7 @@ class PageTree(HTMLParser):
             self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.unseen = tag in UNSEEN_TAGS
         if tag in SPACES:
             self.words.append(" ")
         elif tag in CONTAINERS or tag in BOILERPLATE_TAGS:
@@ -116,6 +120,7 @@ class PageTree(HTMLParser):
         self.open.append((tag, node))
 
     def handle_endtag(self, tag: str) -> None:
+        self.unseen = False
         if tag in BLOCKS:
             self._end_block()
         elif tag in CONTAINERS or tag in BOILERPLATE_TAGS:
@@ -126,7 +131,7 @@ class PageTree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][1] is not None:
+        if self.open[-1][1] is not None and not self.unseen:
             self.words.append(data)
 
 

@@ -124,3 +124,13 @@ def test_page_text_drops_template_and_named_parts(spark):
     found = page_text.extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {
         **{i: f"Text {i} & more here" for i in range(6)}, 7: "", 8: "", 9: "A title\nOne two"}
+
+
+def page_lines(html):
+    return [block["text"] for block in page_text.page_blocks(html, None)]
+
+
+@pytest.mark.parametrize("page", ["<article>%s</article>", "<body><div>%s</div>"])
+def test_page_text_leaves_out_scripts_and_styles(page):
+    inside = "<style>p{margin:0}</style><title>Tab</title><p>One <script>track('<p>')</script>line</p><script>track(1)</script><p>Two"
+    assert page_lines(page % inside) == ["One line", "Two"]
