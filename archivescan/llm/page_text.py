@@ -4,7 +4,7 @@ A page becomes a small tree: its containers (sections, lists, tables) are the
 nodes, neighbours of one kind count as one node, and each node holds its text
 blocks. Every page is aligned with one reference page of its host by simple
 tree matching, which gives its nodes the same slot numbers as on other pages.
-A text that fills the same slot on most pages of a host belongs to the template;
+A text that fills the same slot on most different pages of a host belongs to the template;
 slots whose text varies are content.
 
 Menus, adverts and footers can vary as well, so slots that their element or
@@ -182,8 +182,8 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html", ke
                       least_pages: int = 5, template_share: float = 0.5) -> DataFrame:
     """The columns ``keep`` and ``text``, the main text with a line for each block.
 
-    A text is template if at least ``least_pages`` pages of a host, and more than
-    ``template_share`` of them, hold it in the same slot.
+    A text is template if at least ``least_pages`` different pages of a host, and more than
+    ``template_share`` of them, hold it in the same slot. Pages with the same blocks count as one.
     """
     ensure_workers(pages.sparkSession)
     rows = pages.select(*(F.col(name).alias(f"_{name}") for name in keep), F.col(html).alias("html"),
@@ -218,8 +218,11 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html", ke
 
     slotted = F.filter("blocks", lambda block: block["slot"] >= 0)
     texts = F.array_distinct(F.transform(slotted, lambda block: F.xxhash64(block["slot"], block["text"])))
-    host_pages = aligned.filter(F.size(slotted) > 0).groupBy("host").agg(F.count("*").alias("pages"))
-    templates = stage(aligned.select("host", F.explode(texts).alias("entry")).groupBy("host", "entry").count()
+    # Copies of a page count once, or an article that fills a host would be its template.
+    contents = stage(aligned.filter(F.size(slotted) > 0).select("host", F.xxhash64(slotted).alias("content"), texts.alias("entries"))
+                     .dropDuplicates(["host", "content"]), "page-contents")
+    host_pages = contents.groupBy("host").agg(F.count("*").alias("pages"))
+    templates = stage(contents.select("host", F.explode("entries").alias("entry")).groupBy("host", "entry").count()
                       .filter(F.col("count") >= least_pages).join(host_pages, "host")
                       .filter(F.col("count") > F.col("pages") * template_share)
                       .groupBy("host").agg(F.collect_set("entry").alias("template"))

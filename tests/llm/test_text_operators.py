@@ -134,3 +134,15 @@ def page_lines(html):
 def test_page_text_leaves_out_scripts_and_styles(page):
     inside = "<style>p{margin:0}</style><title>Tab</title><p>One <script>track('<p>')</script>line</p><script>track(1)</script><p>Two"
     assert page_lines(page % inside) == ["One line", "Two"]
+
+
+def extracted(spark, pages):
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_are_not_its_template(spark):
+    # Made-up pages: one article eight times with different scripts, and five others.
+    pages = [f"<body><script>{i}</script><div><p>Copied text<p>Its end</div>" for i in range(8)] + [f"<body><div><p>Text {i}</div>" for i in range(5)]
+    assert extracted(spark, pages) == ["Copied text\nIts end"] * 8 + [f"Text {i}" for i in range(5)]
