@@ -8,7 +8,7 @@ A text that fills the same slot on most different pages of a host belongs to the
 slots whose text varies are content.
 
 Menus, adverts and footers can vary as well, so slots that their element or
-class names as such are left out. If a page marks its article, only text in it is
+class names as such are left out. A name that only mentions them decides nothing. If a page marks its article, only text in it is
 content, and none of it counts as template, since copied articles repeat.
 
 Null, empty and text-free pages give an empty string. Repeated rows and ids keep
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +46,11 @@ BOILERPLATE_NAMES = frozenset(
     "breadcrumb breadcrumbs footer copyright pagination pager toolbar search complementary contentinfo".split())
 # These frame the whole page outside an article, but hold the title inside one.
 HEADER_NAMES = frozenset(["header", "masthead", "banner"])
+# Words that go with the others in one name, as in comment-list, and don't change what it stands for.
+PART_NAMES = frozenset("area bar block body box button buttons container form icons inner item items link links list panel posts "
+                       "reader section site top bottom left right user widgets wrap wrapper".split())
+# A container with one of these names holds content, whatever its other names say.
+CONTENT_NAMES = frozenset("article content entry post story".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_NAMES = frozenset(["main", "articlebody"])
 DEEPEST = 60
@@ -54,6 +60,18 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BROADCAST_BYTES = 32 << 20
 
 
+@lru_cache(10_000)
+def names_boilerplate(named: str, in_article: bool) -> bool:
+    """Whether one of the names in a class, id or role stands for boilerplate as a whole.
+
+    ``comment-list`` does; ``comments-open`` and ``with-sidebar`` only mention it.
+    """
+    boilerplate = BOILERPLATE_NAMES if in_article else BOILERPLATE_NAMES | HEADER_NAMES
+    names = [{word.lower() for word in NAME.findall(name)} for name in named.split()]
+    return (not any(words and words <= CONTENT_NAMES for words in names)
+            and any(words & boilerplate and words <= boilerplate | PART_NAMES for words in names))
+
+
 class Node:
     """A container: its label, text blocks in page order and child containers."""
 
@@ -102,11 +120,13 @@ class PageTree(HTMLParser):
             self.open.append((tag, None))
             return
         named = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")) if attrs else ""
-        names = {name.lower() for name in NAME.findall(named)} if named else frozenset()
-        article = parent.article or tag in ARTICLE_TAGS or (attrs.get("itemprop") or attrs.get("role") or "").lower() in ARTICLE_NAMES
+        marks = tag in ARTICLE_TAGS or (attrs.get("itemprop") or attrs.get("role") or "").lower() in ARTICLE_NAMES
+        article = parent.article or marks
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        framing = not parent.article and (tag == "header" or names & HEADER_NAMES)
-        if tag in BOILERPLATE_TAGS or hidden or framing or (tag != "body" and names & BOILERPLATE_NAMES):
+        framing = not parent.article and tag == "header"
+        # Names don't count on what marks the article; an article inside another one is often a reader's comment.
+        by_name = tag != "body" and (parent.article or not marks) and names_boilerplate(named, parent.article)
+        if tag in BOILERPLATE_TAGS or hidden or framing or by_name:
             self.open.append((tag, None))
             return
         label = f"{tag} {named.split()[0]}" if named.strip() else tag

@@ -136,6 +136,14 @@ def test_page_text_leaves_out_scripts_and_styles(page):
     assert page_lines(page % inside) == ["One line", "Two"]
 
 
+@pytest.mark.parametrize("start", ["article class='post comments-open'", "main class='with-sidebar has-header'", "article class='post tag-search'",
+                                   "article class=social", "div class='layout-with-sidebar'", "div class='post social'"])
+def test_page_text_keeps_containers_that_only_mention_boilerplate(start):
+    tag = start.split()[0]
+    inside = "<p>Text<div class=comment-list>c</div><div id=comments class=thread>c</div><section class='share-buttons'>s</section>"
+    assert page_lines(f"<body><{start}>{inside}</{tag}><div class=site-header>h</div>") == ["Text"]
+
+
 def extracted(spark, pages):
     rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
     found = page_text.extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
