@@ -8,8 +8,8 @@ A text that fills the same slot on most different pages of a host belongs to the
 slots whose text varies are content.
 
 Menus, adverts and footers can vary as well, so slots that their element or
-class names as such are left out. A name that only mentions them decides nothing. If a page marks its article, only text in it is
-content, and none of it counts as template, since copied articles repeat.
+class names as such are left out. A name that only mentions them decides nothing. If a page marks its article, only text in it can be
+content; what the host repeats in most of its different articles is template there too.
 
 Null, empty and text-free pages give an empty string. Repeated rows and ids keep
 a row each; pages without a valid address are treated as one host.
@@ -129,7 +129,8 @@ class PageTree(HTMLParser):
         if tag in BOILERPLATE_TAGS or hidden or framing or by_name:
             self.open.append((tag, None))
             return
-        label = f"{tag} {named.split()[0]}" if named.strip() else tag
+        # Numbers in names, and all names of articles, differ from page to page.
+        label = f"{tag} {named.split()[0].rstrip('0123456789')}" if named.strip() and tag not in ARTICLE_TAGS else tag
         if len(self.open) > DEEPEST:
             node = parent
         elif parent.children and parent.children[-1].label == label:
@@ -181,15 +182,13 @@ def match_trees(reference: Node, page: Node) -> tuple[int, list[tuple[Node, Node
 
 
 def page_blocks(html: str | None, reference: Node | None) -> list[dict]:
-    """``slot, text`` of the text blocks of a page; blocks in an article or without a slot have slot -1."""
+    """``slot, text`` of the text blocks of a page, only those in its article if it marks one. Blocks without a slot have -1."""
     page = PageTree(html or "")
-    marked = any(node is not None and node.article for node, _ in page.blocks)
-    if marked:
-        return [{"slot": -1, "text": text} for node, text in page.blocks if node is not None and node.article]
     if reference is not None:
         for ours, theirs in match_trees(reference, page.root)[1]:
             theirs.slot = ours.slot
-    return [{"slot": node.slot, "text": text} for node, text in page.blocks if node is not None]
+    marked = any(node is not None and node.article for node, _ in page.blocks)
+    return [{"slot": node.slot, "text": text} for node, text in page.blocks if node is not None and (node.article or not marked)]
 
 
 def _small(table: DataFrame, size: str) -> DataFrame:

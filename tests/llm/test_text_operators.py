@@ -154,3 +154,10 @@ def test_copies_of_a_page_are_not_its_template(spark):
     # Made-up pages: one article eight times with different scripts, and five others.
     pages = [f"<body><script>{i}</script><div><p>Copied text<p>Its end</div>" for i in range(8)] + [f"<body><div><p>Text {i}</div>" for i in range(5)]
     assert extracted(spark, pages) == ["Copied text\nIts end"] * 8 + [f"Text {i}" for i in range(5)]
+
+
+def test_notices_repeated_in_marked_articles_are_template(spark):
+    # Made-up pages: every article ends with the notice of its host, and one article is copied.
+    page = "<body><article id='post-%d' class='post-%d'><div><p>Text %d<p>Read our terms</div></article><p>Outside %d"
+    pages = [page % (i, i, max(i, 4), i) for i in range(12)]
+    assert extracted(spark, pages) == [f"Text {max(i, 4)}" for i in range(12)]
