@@ -14,7 +14,7 @@ depends on its id alone, so a repeated run draws the same sample. An empty table
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +28,9 @@ from archivescan.llm.word_encoder import text_slices
 from archivescan.operators.rowid import stage
 from archivescan.session import ensure_workers
 
-# Texts that the topics are fitted on, at most; every text gets a topic.
-TOPIC_ROWS = 5_000
 TOPICS = 6
+# Profiles are kept as whole numbers of this many steps.
+STEPS = 65_535
 # Cells up to this number are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_CELLS = 200_000
 
@@ -49,19 +49,73 @@ class Topics(NamedTuple):
         return np.argmax(profiles @ self.centroids.T - (self.centroids ** 2).sum(1) / 2, axis=1).astype(np.int32)
 
 
-def fit_topics(texts: pa.Array, languages: list[str | None], topics: int = TOPICS, rounds: int = 15) -> Topics:
-    """k-means over a sample. Without the languages' own profiles, topics would only repeat the languages."""
-    profiles = text_profiles(texts)[:, :PAIR_BINS]
-    names = np.array([f"={name}" if name is not None else "" for name in languages])
-    usual = {name: profiles[names == (f"={name}" if name is not None else "")].mean(0) for name in set(languages)}
-    if usual:
-        profiles = profiles - np.array([usual[name] for name in languages])
-    centroids = profiles[np.random.default_rng(5).permutation(len(profiles))[:topics]].copy()
-    for _ in range(rounds):
-        nearest = np.argmax(profiles @ centroids.T - (centroids ** 2).sum(1) / 2, axis=1)
-        for k in np.unique(nearest):
-            centroids[k] = profiles[nearest == k].mean(0)
-    return Topics(usual, centroids)
+def _sums_by_key(profiles: DataFrame, key: str, kind: str, find: Callable[[pa.RecordBatch], tuple[list, np.ndarray]]) -> dict[str | int | None, np.ndarray]:
+    """Sums of all rows for each key, each with the number of its rows at the end.
+
+    ``find`` gives the keys of a batch and its rows of whole numbers, whose sums don't depend on the partitions.
+    Each task sends one row for each key.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str | int | None, np.ndarray] = {}
+        for batch in batches:
+            keys, values = find(batch)
+            numbers = {name: number for number, name in enumerate(dict.fromkeys(keys))}
+            own = np.array([numbers[name] for name in keys], np.int64)
+            for name, number in numbers.items():
+                rows = values[own == number]
+                sums[name] = sums.get(name, 0) + np.append(rows.sum(0), len(rows))
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string() if kind == "string" else pa.int32()),
+                                              pa.array(list(sums.values()), pa.list_(pa.int64()))], [key, "sums"])
+
+    totals = (profiles.mapInArrow(add, f"{key} {kind}, sums array<long>").select(key, F.posexplode("sums").alias("at", "value"))
+              .groupBy(key, "at").agg(F.sum("value").alias("value")).orderBy(key, "at").toArrow())
+    values = totals.column("value").to_numpy().reshape(-1, PAIR_BINS + 1)
+    return dict(zip(totals.column(key).to_pylist()[::PAIR_BINS + 1], values))
+
+
+def _whole(profiles: pa.Array) -> np.ndarray:
+    return np.array([np.frombuffer(profile, np.uint16) for profile in profiles.to_pylist()], np.int64).reshape(-1, PAIR_BINS)
+
+
+def fit_topics(documents: DataFrame, text: str = "text", language: str = "lang", topics: int = TOPICS, rounds: int = 15) -> Topics:
+    """k-means over all texts. Without the languages' own profiles, topics would only repeat the languages.
+
+    Texts are profiled once, in steps of 1 / ``STEPS``; every round sends only sums.
+    """
+    ensure_workers(documents.sparkSession)
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                found = np.rint(text_profiles(rows.column("text"))[:, :PAIR_BINS] * STEPS).astype(np.uint16)
+                yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([row.tobytes() for row in found], pa.binary())], ["lang", "profile"])
+
+    profiles = stage(documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).filter("text is not null")
+                     .mapInArrow(profile, "lang string, profile binary"), "topic-profiles")
+    sums = _sums_by_key(profiles, "lang", "string", lambda batch: (batch.column("lang").to_pylist(), _whole(batch.column("profile"))))
+    usual = {name: total[:-1] // total[-1] for name, total in sums.items()}
+
+    def centred(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return _whole(rows.column("profile")) - np.array([usual[name] for name in rows.column("lang").to_pylist()]).reshape(-1, PAIR_BINS)
+
+    # The first centroids are different texts.
+    order = F.xxhash64("profile", "lang")
+    seeds = (profiles.groupBy(F.pmod(order, F.lit(topics)).alias("topic")).agg(F.min(F.struct(order.alias("order"), "lang", "profile")).alias("seed"))
+             .orderBy("topic").select("seed.lang", "seed.profile").toArrow())
+    centroids = centred(seeds) / STEPS
+
+    def nearest(rows: pa.RecordBatch) -> tuple[list, np.ndarray]:
+        values = centred(rows)
+        return np.argmax(values / STEPS @ centroids.T - (centroids ** 2).sum(1) / 2, axis=1).tolist(), values
+
+    for _ in range(rounds if len(centroids) else 0):
+        before = centroids.copy()
+        for k, total in _sums_by_key(profiles, "topic", "int", nearest).items():
+            centroids[k] = total[:-1] / total[-1] / STEPS
+        if np.array_equal(before, centroids):
+            break
+    return Topics({name: mean / STEPS for name, mean in usual.items()}, centroids)
 
 
 def with_topics(documents: DataFrame, topics: Topics, text: str = "text", language: str = "lang", topic: str = "topic", tokens: str = "n_tokens") -> DataFrame:
@@ -136,11 +190,7 @@ def with_mixture(documents: DataFrame, dimensions: list[str], exponent: float, d
 
 def mix_documents(documents: DataFrame, exponent: float = 0.9) -> DataFrame:
     """Topics, weights and the draw for documents with ``doc_id, text, source, lang``; their columns pass through."""
-    sample = documents.select("doc_id", "text", "lang").filter("text is not null")
-    ids = sample.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_ROWS).distinct()
-    rows = sample.join(ids, "doc_id").limit(2 * TOPIC_ROWS).toArrow()
-    topics = fit_topics(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
-    return with_mixture(with_topics(documents, topics), ["source", "lang", "topic"], exponent)
+    return with_mixture(with_topics(documents, fit_topics(documents)), ["source", "lang", "topic"], exponent)
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:

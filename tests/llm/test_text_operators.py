@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from archivescan.llm import jaccard_join, mixing, page_text, quality_model, quality_rules, toxicity, vector_search
@@ -101,6 +102,22 @@ def test_raking_meets_the_targets(spark):
     assert mixing.mix_documents(documents(spark)).count() == len(TEXTS)
 
 
+def test_topics_know_the_usual_profile_of_rare_languages(spark):
+    # Made-up texts: two topics in a common language, and a language with two rows among 6,000.
+    rows = [(f"{'abab' if i % 2 else 'cdcd'} {i % 50}", "en") for i in range(6000)] + [("xyxy", "rare"), ("zwzw", "rare"), (None, "none")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    topics = mixing.fit_topics(table, topics=2)
+    texts, languages = (list(column) for column in zip(*rows[:-1]))
+    profiles, names = mixing.text_profiles(pa.array(texts))[:, :mixing.PAIR_BINS], np.array(languages)
+    for language in ("en", "rare"):
+        assert np.abs(topics.usual[language] - profiles[names == language].mean(0)).max() < 1e-3
+    # Each centroid is the mean of all rows nearest to it.
+    nearest = topics.assign(pa.array(texts), languages)
+    centred = profiles - np.array([topics.usual[name] for name in languages])
+    for k in (0, 1):
+        assert np.abs(topics.centroids[k] - centred[nearest == k].mean(0)).max() < 1e-3
+
+
 def test_neighbours_reach_the_recall(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 16)).round(3)
     vectors[100:160] = vectors[100]
