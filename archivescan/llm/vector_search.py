@@ -114,6 +114,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int, visit_share: f
 
     Ties go to the smaller id. ``visit_share`` is the share of indexed vectors whose cells a
     query visits: vectors without clusters need about two thirds for a recall of 0.9, clustered ones far less.
+    It always visits enough of them for ``k`` results, if there are so many vectors.
     """
     spark = table.sparkSession
     ensure_workers(spark)
@@ -144,7 +145,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int, visit_share: f
             rows = {"id": [], "at": [], "first": [], "cells": []}
             for at, query in enumerate(_matrix(batch.column("vector"))):
                 by_first: dict[int, list[int]] = {}
-                for first, second in visited_cells(query, books, members, visit_share * members.sum()):
+                for first, second in visited_cells(query, books, members, max(visit_share * members.sum(), k + 1)):
                     by_first.setdefault(first, []).append(second)
                 rows["at"] += [at] * len(by_first)
                 rows["first"] += by_first

@@ -132,6 +132,12 @@ def test_neighbours_reach_the_recall(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(10, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert vector_search.nearest_vectors(table, table, 20).count() == 10 * 9
+
+
 def test_page_text_drops_template_and_named_parts(spark):
     # Made-up pages of one host without a marked article.
     page = ("<html><head><title>T</title><script>var t='</p>'</script></head><body><div class=top>Site</div><div><p>Text %d &amp; "
