@@ -139,31 +139,25 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
             .repartitionById(ranges, "range").select("shingles", "counts").mapInArrow(count, "shingle long, documents long"))
 
 
-_lookup: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def _shared_table(folder: str, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shared shingles and their document counts, read once by each Python worker.
+    """Sorted shared shingles and their document counts.
 
     The files are in order, so the table fills in place and never exists twice in memory.
     """
-    if folder not in _lookup:
-        import pyarrow.parquet as pq
-        from pyarrow.fs import FileSelector
-
-        _lookup.clear()
-        store, inner = file_system(folder)
-        parts = {int(file.base_name.split("-")[1]): file.path for file in store.get_file_info(FileSelector(inner))
-                 if file.base_name.startswith("part-")}
-        shingles, documents, end = np.empty(rows, np.uint64), np.empty(rows, np.uint32), 0
-        for _, path in sorted(parts.items()):
-            part = pq.read_table(path, filesystem=store)
-            start, end = end, end + len(part)
-            shingles[start:end] = part.column("shingle").to_numpy().view(np.uint64)
-            documents[start:end] = part.column("documents").to_numpy()
-        _lookup[folder] = shingles, documents
-        pa.default_memory_pool().release_unused()
-    return _lookup[folder]
+    import pyarrow.parquet as pq
+    from pyarrow.fs import FileSelector
+
+    store, inner = file_system(folder)
+    parts = {int(file.base_name.split("-")[1]): file.path for file in store.get_file_info(FileSelector(inner))
+             if file.base_name.startswith("part-")}
+    shingles, documents, end = np.empty(rows, np.uint64), np.empty(rows, np.uint32), 0
+    for _, path in sorted(parts.items()):
+        part = pq.read_table(path, filesystem=store)
+        start, end = end, end + len(part)
+        shingles[start:end] = part.column("shingle").to_numpy().view(np.uint64)
+        documents[start:end] = part.column("documents").to_numpy()
+    pa.default_memory_pool().release_unused()
+    return shingles, documents
 
 
 def prefix_length(size: Column, percent: int) -> Column:
@@ -200,7 +194,9 @@ def _members_by_lookup(documents: DataFrame, shared: DataFrame, words: int, perc
                                                  [*others, *(part.split()[0] for part in MEMBERS.split(", "))])
 
     fields = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in others)
-    return documents.mapInArrow(find, f"{fields}, {MEMBERS}" if fields else MEMBERS)
+    # Each task loads the table and frees it again, so there are only a few tasks for each core.
+    tasks = 4 * documents.sparkSession.sparkContext.defaultParallelism
+    return documents.coalesce(tasks).mapInArrow(find, f"{fields}, {MEMBERS}" if fields else MEMBERS)
 
 
 def _members_by_join(documents: DataFrame, shared: DataFrame, words: int, percent: int) -> DataFrame:
