@@ -11,33 +11,41 @@ from pyspark.sql import functions as F
 # Labelled texts that a model learns from, at most; chosen by a hash of the id.
 TRAINING_ROWS = 12_000
 PAIR_BINS = 256
-# Texts are profiled in parts of about this size, as the work takes many times their memory.
-SLICE_BYTES = 5 << 20
+# Bytes profiled at a time, as the work takes some thirty times their memory.
+PIECE_BYTES = 1 << 20
 PROFILE_SIZE = PAIR_BINS + 2
 
 
 def text_profiles(texts: pa.Array) -> np.ndarray:
     """One row for each text: square roots of its shares of byte pairs, hashed into bins, then evenness and length.
 
-    Evenness is low where few pairs repeat all over. Null and empty texts give zeros.
+    Evenness is low where few pairs repeat all over. Null and empty texts give zeros. A
+    profile depends on its own text alone.
     """
-    if texts.nbytes > SLICE_BYTES and len(texts) > 1:
-        half = len(texts) // 2
-        return np.vstack([text_profiles(texts[:half]), text_profiles(texts[half:])])
     texts = pc.fill_null(texts, "").cast(pa.string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
     profiles = np.zeros((len(texts), PROFILE_SIZE))
     if offsets[-1] == offsets[0]:
         return profiles
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.uint32)
-    lengths = np.diff(offsets)
-    pairs = ((data[:-1] * 257 + data[1:]) * np.uint32(2654435761)) >> np.uint32(24)
-    owner = np.repeat(np.arange(len(texts)), lengths)[:-1]
-    counts = np.bincount(owner * PAIR_BINS + pairs, minlength=len(texts) * PAIR_BINS).reshape(len(texts), PAIR_BINS)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets -= offsets[0]
+    counts = np.zeros((len(texts), PAIR_BINS))
+    for start in range(0, len(data) - 1, PIECE_BYTES):
+        stop = min(start + PIECE_BYTES, len(data) - 1)
+        part = data[start:stop + 1].astype(np.uint32)
+        pairs = ((part[:-1] * 257 + part[1:]) * np.uint32(2654435761)) >> np.uint32(24)
+        first, last = np.searchsorted(offsets[1:], [start, stop - 1], "right")
+        owner = np.repeat(np.arange(last - first + 1), np.diff(np.clip(offsets[first:last + 2], start, stop)))
+        # The last byte of a text has no partner.
+        ends = offsets[first + 1:last + 2] - 1 - start
+        within = np.ones(len(pairs), bool)
+        within[ends[(ends >= 0) & (ends < len(pairs))]] = False
+        found = np.bincount((owner * PAIR_BINS + pairs)[within], minlength=(last - first + 1) * PAIR_BINS)
+        counts[first:last + 1] += found.reshape(-1, PAIR_BINS)
     shares = counts / np.maximum(1, counts.sum(1, keepdims=True))
     profiles[:, :PAIR_BINS] = np.sqrt(shares)
     profiles[:, -2] = -(shares * np.log(np.where(shares > 0, shares, 1))).sum(1) / np.log(PAIR_BINS)
-    profiles[:, -1] = np.log1p(lengths) / 10
+    profiles[:, -1] = np.log1p(np.diff(offsets)) / 10
     return profiles
 
 
