@@ -151,9 +151,13 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, doc_id: str
     ensure_workers(labelled.sparkSession)
     named = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("language"))
     usable = named.filter(F.col("language").isNotNull() & F.col("doc_id").isNotNull() & _has_letter("text"))
+    drawn = usable.select("doc_id", "language", F.xxhash64("doc_id").alias("draw"))
+    # Thin out common languages first, so that ranking their rows is little work for one task.
+    counts = drawn.groupBy("language").agg(F.count("*").alias("n"))
+    place = F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)
+    thinned = drawn.join(counts, "language").filter(place * F.col("n") <= 2 * rows)
     within = Window.partitionBy("language").orderBy("draw", "doc_id")
-    chosen = stage(usable.select("doc_id", "language", F.xxhash64("doc_id").alias("draw"))
-                   .withColumn("turn", F.row_number().over(within)).filter(F.col("turn") <= rows)
+    chosen = stage(thinned.withColumn("turn", F.row_number().over(within)).filter(F.col("turn") <= rows)
                    .orderBy("turn", "draw", "language").limit(rows).select("doc_id").distinct(), "language-sample")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
