@@ -20,6 +20,7 @@ from archivescan.operators import sinks
 from archivescan.operators.archives import expand_members
 from archivescan.operators.dicom_scan import DicomScan, ingest_rows, scan_dicom, vrs_by_tag
 from archivescan.plans import dicom_reports as reports
+from archivescan.plans.incremental import incremental_ingest, monthly_ingest, read_ingested, version_history
 from archivescan.session import stage_path
 from archivescan.sources.files import (extension_is, inventory, named_file, read_listing_table, require_root,
                                        select_files)
@@ -240,15 +241,24 @@ def dicom_incremental_ingest(spark: SparkSession, tables: str, cutoff: str = "20
     The second run anti-joins the listing with the paths already loaded
     before any bytes are read, so loaded archives are never read again.
     """
-    from archivescan.plans.incremental import incremental_ingest
-
     files = select_files(imaging_files(spark, tables), glob=INGEST_GLOB, recursive=True)
     table = stage_path(spark, "incremental")
     vrs = dictionary_vrs(spark, tables)
     incremental_ingest(files.filter(F.col("modification_time") < F.lit(cutoff).cast("timestamp")), table,
                        extra_vrs=vrs)
     incremental_ingest(files, table, extra_vrs=vrs)
-    return spark.read.parquet(table).select("rowid", "path", "meta")
+    return read_ingested(spark, table).select("rowid", "path", "meta")
+
+
+def dicom_versioned_ingest(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Ingest the archives in monthly runs, one commit each, and list what every version of the table holds.
+
+    ``table`` is a folder that outlives the job; months that it has committed are not read again.
+    """
+    files = select_files(imaging_files(spark, tables), glob=INGEST_GLOB, recursive=True)
+    table = table or stage_path(spark, "versioned")
+    monthly_ingest(files, table, extra_vrs=dictionary_vrs(spark, tables))
+    return version_history(spark, table)
 
 
 def dicom_late_series(spark: SparkSession, tables: str) -> DataFrame:

@@ -209,16 +209,16 @@ def ingest_rows_of(scan):
 
 
 def test_repeated_incremental_run_is_a_no_op(spark, sf001):
-    from archivescan.plans.incremental import incremental_ingest
+    from archivescan.plans.incremental import incremental_ingest, read_ingested
     from archivescan.session import stage_path
     from archivescan.sources.files import select_files
 
     files = select_files(dicom_jobs.imaging_files(spark, sf001), glob="*.zip", recursive=True)
     table = stage_path(spark, "incremental-test")
     first = incremental_ingest(files, table)
-    before = sorted(tuple(r) for r in spark.read.parquet(table).select("rowid", "path", "meta").collect())
+    before = sorted(tuple(r) for r in read_ingested(spark, table).select("rowid", "path", "meta").collect())
     assert incremental_ingest(files, table) == 0
-    after = sorted(tuple(r) for r in spark.read.parquet(table).select("rowid", "path", "meta").collect())
+    after = sorted(tuple(r) for r in read_ingested(spark, table).select("rowid", "path", "meta").collect())
     assert first == len(before) and before == after
 
 
