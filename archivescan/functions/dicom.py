@@ -204,7 +204,7 @@ def element_json(vr: str, raw: bytes, codec: str, little: bool) -> dict:
     return out
 
 
-class _Reader:
+class DatasetReader:
     """Walks one dataset buffer; positions are offsets into ``buf``."""
 
     def __init__(self, buf: bytes, explicit: bool, little: bool, extra_vrs: dict | None):
@@ -215,6 +215,10 @@ class _Reader:
         self.u16 = struct.Struct("<H" if little else ">H").unpack_from
         self.u32 = struct.Struct("<I" if little else ">I").unpack_from
 
+    def render(self, vr: str, raw: bytes, codec: str) -> dict:
+        """What the result holds for one non-sequence element."""
+        return element_json(vr, raw, codec, self.little)
+
     def tag_at(self, pos: int) -> int:
         return (self.u16(self.buf, pos)[0] << 16) | self.u16(self.buf, pos + 2)[0]
 
@@ -256,13 +260,13 @@ class _Reader:
                 # An icon inside a sequence may be encapsulated too; only the instance's own pixels are kept apart.
                 raw, pos = self._pixel_value(length, value, end)
                 if top is not None:
-                    top["pixels"] = raw
+                    top["pixels"], top["encapsulated"] = raw, length == UNDEFINED
                 key = tag_key(tag)
                 if drop is None or key not in drop:
                     if length == UNDEFINED:
                         out[key] = {"vr": vr or "OB", "InlineBinary": base64.b64encode(raw).decode("ascii")}
                     else:
-                        out[key] = element_json(vr or "OW", raw, codec, self.little)
+                        out[key] = self.render(vr or "OW", raw, codec)
                 continue
             key = tag_key(tag)
             if vr == "UN" and self.explicit and length != UNDEFINED:
@@ -274,7 +278,7 @@ class _Reader:
             if vr == "SQ" or (length == UNDEFINED and vr == "UN"):
                 if vr == "UN" and (self.explicit or not self.little):
                     # Unknown content of undefined length is always implicit VR little endian (PS3.5 6.2.2).
-                    inner = _Reader(self.buf, explicit=False, little=True, extra_vrs=self.extra_vrs)
+                    inner = type(self)(self.buf, explicit=False, little=True, extra_vrs=self.extra_vrs)
                     items, pos = inner._sequence(length, value, end, codec)
                 else:
                     items, pos = self._sequence(length, value, end, codec)
@@ -292,7 +296,7 @@ class _Reader:
                 codec = codec_for(self.buf[value:stop])
             if drop is not None and key in drop:
                 continue
-            out[key] = element_json(vr, self.buf[value:stop], codec, self.little)
+            out[key] = self.render(vr, self.buf[value:stop], codec)
         if until_item_end:
             raise NotDicom("item without delimiter")
         return out, pos
@@ -356,7 +360,7 @@ def _file_meta(data: bytes):
     """Parse the explicit VR little endian file meta group after ``DICM``."""
     if len(data) < 132 or data[128:132] != b"DICM":
         raise NotDicom("no DICM marker at offset 128")
-    reader = _Reader(data, explicit=True, little=True, extra_vrs=None)
+    reader = DatasetReader(data, explicit=True, little=True, extra_vrs=None)
     pos = 132
     end = len(data)
     syntax = None
@@ -374,23 +378,18 @@ def _file_meta(data: bytes):
     return syntax or EXPLICIT_LE, pos
 
 
-def read_instance(data: bytes, drop_tags=DEFAULT_DROP_TAGS, extra_vrs: dict | None = None):
-    """Parse a Part 10 instance.
+def read_dataset(data: bytes, drop_tags=DEFAULT_DROP_TAGS, extra_vrs: dict | None = None,
+                 reader_class: type[DatasetReader] = DatasetReader):
+    """Parse a Part 10 instance with a reader of ``reader_class``.
 
-    Returns ``(meta, pixel_hash)`` where ``meta`` is the dataset as a dict in
-    the DICOM JSON model without group 0002 and without ``drop_tags``, and
-    ``pixel_hash`` is the hex SHA-1 of the stored value of top-level pixel data
-    (``None`` when the instance has none). Raises :class:`NotDicom` when the
-    bytes lack the marker or the dataset ends inside an element.
+    Returns ``(elements, top, syntax)``: the dataset without group 0002 and ``drop_tags``, the
+    transfer syntax, and of an instance with top-level pixel data its stored value as
+    ``top["pixels"]`` and whether it is ``top["encapsulated"]``. Raises :class:`NotDicom` when
+    the bytes lack the marker or the dataset ends inside an element.
     """
     syntax, pos = _file_meta(data)
     buf = data
-    explicit, little = True, True
-    if syntax == IMPLICIT_LE:
-        explicit = False
-    elif syntax == EXPLICIT_BE:
-        little = False
-    elif syntax == DEFLATED_LE:
+    if syntax == DEFLATED_LE:
         try:
             inflater = zlib.decompressobj(-zlib.MAX_WBITS)
             buf = inflater.decompress(data[pos:]) + inflater.flush()
@@ -399,16 +398,23 @@ def read_instance(data: bytes, drop_tags=DEFAULT_DROP_TAGS, extra_vrs: dict | No
         if not inflater.eof:
             raise NotDicom("deflated dataset is truncated")
         pos = 0
-    drop = frozenset(drop_tags)
     top: dict = {}
-    reader = _Reader(buf, explicit, little, extra_vrs)
+    reader = reader_class(buf, syntax != IMPLICIT_LE, syntax != EXPLICIT_BE, extra_vrs)
     try:
-        meta, _ = reader.dataset(pos, len(buf), "latin_1", until_item_end=False, drop=drop, top=top)
+        elements, _ = reader.dataset(pos, len(buf), "latin_1", until_item_end=False, drop=frozenset(drop_tags), top=top)
     except struct.error as exc:
         raise NotDicom(f"dataset ends inside an element: {exc}") from exc
-    pixels = top.get("pixels")
-    pixel_hash = hashlib.sha1(pixels).hexdigest() if pixels is not None else None
-    return meta, pixel_hash
+    return elements, top, syntax
+
+
+def read_instance(data: bytes, drop_tags=DEFAULT_DROP_TAGS, extra_vrs: dict | None = None):
+    """``(meta, pixel_hash)`` of a Part 10 instance: see :func:`read_dataset`.
+
+    ``meta`` is the dataset in the DICOM JSON model and ``pixel_hash`` the hex SHA-1 of the
+    stored value of top-level pixel data (``None`` when the instance has none).
+    """
+    meta, top, _ = read_dataset(data, drop_tags, extra_vrs)
+    return meta, hashlib.sha1(top["pixels"]).hexdigest() if "pixels" in top else None
 
 
 def normalise_tag_list(tags) -> tuple:

@@ -14,9 +14,12 @@ files stay plain CSV while nulls and empty strings stay distinct.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, NullType, ShortType, StringType,
+                               StructField, StructType)
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -81,3 +84,58 @@ def save_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "pa
 def query_table(spark: SparkSession, name: str) -> DataFrame:
     """``SELECT *`` from a table named by parameter."""
     return spark.sql("SELECT * FROM IDENTIFIER(:table_name)", args={"table_name": name})
+
+
+WHOLE_NUMBERS = (ByteType(), ShortType(), IntegerType(), LongType())
+# Types in which every value of the types before it has a place.
+WIDENING = (WHOLE_NUMBERS, (*WHOLE_NUMBERS[:3], DoubleType()), (FloatType(), DoubleType()))
+
+
+def wider_type(one: DataType, two: DataType) -> DataType:
+    """The one of two types that holds all values of both; an error if neither does."""
+    if one == two or isinstance(two, NullType):
+        return one
+    if isinstance(one, NullType):
+        return two
+    for chain in WIDENING:
+        if one in chain and two in chain:
+            return max(one, two, key=chain.index)
+    raise TypeError(f"no common wider type of {one.simpleString()} and {two.simpleString()}")
+
+
+def merged_schema(old: StructType, new: StructType) -> StructType:
+    """All columns of both, the old ones first, matched by name without regard to case."""
+    arriving = {field.name.lower(): field for field in new}
+    fields = [StructField(field.name, wider_type(field.dataType, arriving.pop(field.name.lower(), field).dataType)) for field in old]
+    return StructType([*fields, *(StructField(field.name, field.dataType) for field in arriving.values())])
+
+
+def merge_table(df: DataFrame, name: str, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Overwrite or append to table ``name``, keeping every column it ever had.
+
+    A column that the written rows or the earlier ones lack is null there, and of two types the wider one
+    holds. Types without a common wider one raise ``TypeError`` before anything is written.
+
+    Rows go to a new folder below ``path``. An overwrite points the table to that folder; an append adds the
+    rows to the table's own, and only the table's definition changes for earlier files.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be overwrite or append, not {mode}")
+    spark = df.sparkSession
+    exists = spark.catalog.tableExists(name)
+    old = query_table(spark, name).schema if exists else StructType()
+    schema = merged_schema(old, df.schema)
+    arriving = {column.lower(): column for column in df.columns}
+    rows = df.select(*((F.col(f"`{arriving[field.name.lower()]}`") if field.name.lower() in arriving else F.lit(None))
+                       .cast(field.dataType).alias(field.name) for field in schema))
+    if mode == "overwrite" or not exists:
+        save_table(rows, name, path=f"{path.rstrip('/')}/{uuid.uuid4().hex}", fmt=fmt)
+        return
+    if schema != StructType([StructField(field.name, field.dataType) for field in old]):
+        details = {row.col_name: row.data_type for row in
+                   spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table_name)", args={"table_name": name}).collect()}
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} has no folder of its own, so dropping its definition would delete its rows")
+        drop_table(spark, name)
+        spark.catalog.createTable(name, path=details["Location"], source=details["Provider"], schema=schema)
+    rows.write.mode("append").format(fmt).saveAsTable(name)
