@@ -265,6 +265,14 @@ def instance_dedup(header: DataFrame) -> DataFrame:
                        "copies")
 
 
+def latest_copies(header: DataFrame) -> DataFrame:
+    """The copies that :func:`instance_dedup` keeps, with their study and where their bytes are."""
+    order = F.struct(F.negative(F.unix_micros("modification_time")), "path", "member_index")
+    found = F.struct("study_instance_uid", "file_path", "member_index")
+    return (header.filter(F.col("sop_instance_uid").isNotNull())
+            .groupBy("sop_instance_uid").agg(F.min_by(found, order).alias("kept")).select("sop_instance_uid", "kept.*"))
+
+
 def archive_overlap_clusters(header: DataFrame) -> DataFrame:
     """Archives linked (directly or through others) by a shared SOP instance UID."""
     zipfile, _ = split_provenance("path")

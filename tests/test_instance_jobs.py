@@ -13,10 +13,14 @@ import pytest
 from archivescan.functions.elements import instance_elements
 from archivescan.functions.frames import UnclearFrames, instance_frames
 from archivescan.operators import sinks
+from archivescan.operators.commit_log import read_commits
 from archivescan.operators.deidentify import deidentify, pseudonymised
+from archivescan.operators.dicom_scan import scan_dicom
 from archivescan.operators.instances import ELEMENTS, FRAMES, KEY, element_rows, frame_rows, instance_table
+from archivescan.operators.packages import read_packages, write_packages
 from archivescan.plans import dicom_jobs, instance_jobs
 from archivescan.session import stage_path
+from archivescan.sources.files import read_file_tree
 from tests.conftest import listing, make_zip
 from tests.dicom_bytes import encode, part10, text, us
 
@@ -147,6 +151,33 @@ def test_shareable_copies(spark, odd):
             assert not original.get(tag, {}).get("Value") or json.dumps(original[tag]["Value"][0]) not in meta
 
 
+def test_study_packages_hold_the_latest_copies(spark, odd):
+    folder = stage_path(spark, "packages-test")
+    found = [instance_jobs.dicom_study_packages(spark, odd, folder).collect() for _ in range(2)]
+    assert Counter(found[0]) == Counter(found[1]) and len({(r.archive, r.member) for r in found[0]}) == len(found[0])
+    header = {r.path: r for r in dicom_jobs.dicom_header_columns(spark, odd).collect()}
+    stored = {(r.path, r.hash): r.length for r in dicom_jobs.dicom_file_hash(spark, odd).collect()}
+    kept = {r.sop_instance_uid: r.path for r in dicom_jobs.dicom_instance_dedup(spark, odd).collect()
+            if header[r.path].study_instance_uid}
+    assert {r.member for r in found[0]} == {f"{uid}.dcm" for uid in kept}
+    for row in found[0]:
+        path = kept[row.member.removesuffix(".dcm")]
+        assert stored[path, row.sha1] == row.size and row.archive == f"{header[path].study_instance_uid}.zip"
+    newest = read_commits(spark, folder)[-1]
+    packages = read_file_tree(spark, f"{folder}/{newest.parts['packages']}")
+    assert newest.version == 2 and scan_dicom(packages).rows.count() == len(found[0]) and scan_dicom(packages).rejections.isEmpty()
+
+
+def test_packages_stream_members_in_order(spark):
+    rows = [(f"{study}.zip", f"{number:04}.dcm", bytes([study]) * 40_000) for study in range(3) for number in range(100)]
+    members = spark.createDataFrame(rows, "archive string, member string, content binary").repartition(5)
+    folder = stage_path(spark, "streamed")
+    archives = write_packages(members, folder)
+    found = read_packages(spark, archives, folder).collect()
+    assert Counter(map(tuple, found)) == Counter((archive, member, 40_000, hashlib.sha1(data).hexdigest()) for archive, member, data in rows)
+    assert [r.member for r in found if r.archive == "1.zip"] == sorted(member for archive, member, _ in rows if archive == "1.zip")
+
+
 def test_merged_tables(spark, odd):
     found = instance_jobs.dicom_table_merge(spark, odd)
     assert found.schema.simpleString() == "struct<rowid:bigint,path:string,meta:string,length:bigint,hash:string>"
