@@ -5,7 +5,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from archivescan.functions.dicom import _Reader
+from archivescan.functions.dicom import DatasetReader
 from archivescan.operators import sinks
 from archivescan.operators.components import connected_components
 from archivescan.operators.text_lines import chunk_lines, scan_text
@@ -80,7 +80,7 @@ def test_unknown_sequence_and_encapsulated_icon():
     unknown = element(0x00091001, b"UN", item(implicit) + end, 0xFFFFFFFF)
     icon = element(0x7FE00010, b"OB", item(b"") + item(b"\x01\x02") + end, 0xFFFFFFFF)
     data = unknown + element(0x00880200, b"SQ", item(icon) + end, 0xFFFFFFFF)
-    found, stop = _Reader(data, True, True, None).dataset(0, len(data), "latin_1", False, top={})
+    found, stop = DatasetReader(data, True, True, None).dataset(0, len(data), "latin_1", False, top={})
     assert stop == len(data)
     assert found["00091001"] == {"vr": "SQ", "Value": [{"00080060": {"vr": "CS", "Value": ["CT"]}}]}
     assert found["00880200"]["Value"][0]["7FE00010"]["vr"] == "OB"
