@@ -34,6 +34,8 @@ DIMENSIONS = 16
 WIDTHS = (2, 3, 4)
 PIECE = 1 << 20
 NO_LANGUAGE = "und"
+# Most frequent names of languages whose rows are thinned out before the sample is drawn.
+COMMON_LANGUAGES = 10_000
 # Largest share of wrong languages among accepted texts of the calibration sample.
 ERROR_SHARE = 0.01
 
@@ -153,9 +155,10 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, doc_id: str
     usable = named.filter(F.col("language").isNotNull() & F.col("doc_id").isNotNull() & _has_letter("text"))
     drawn = usable.select("doc_id", "language", F.xxhash64("doc_id").alias("draw"))
     # Thin out common languages first, so that ranking their rows is little work for one task.
-    counts = drawn.groupBy("language").agg(F.count("*").alias("n"))
+    common = (drawn.groupBy("language").agg(F.count("*").alias("n")).filter(F.col("n") > 2 * rows)
+              .orderBy(F.desc("n"), "language").limit(COMMON_LANGUAGES))
     place = F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)
-    thinned = drawn.join(counts, "language").filter(place * F.col("n") <= 2 * rows)
+    thinned = drawn.join(F.broadcast(common), "language", "left").filter(place * F.coalesce("n", F.lit(0)) <= 2 * rows)
     within = Window.partitionBy("language").orderBy("draw", "doc_id")
     chosen = stage(thinned.withColumn("turn", F.row_number().over(within)).filter(F.col("turn") <= rows)
                    .orderBy("turn", "draw", "language").limit(rows).select("doc_id").distinct(), "language-sample")
