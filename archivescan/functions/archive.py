@@ -25,6 +25,11 @@ class BadMember(Exception):
     """A member's bytes cannot be read back (CRC mismatch or corrupt stream)."""
 
 
+# What zipfile raises for a member that is damaged, encrypted or compressed in an unknown way.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError, IndexError,
+               lzma.LZMAError, struct.error)
+
+
 def open_archive(buffer) -> zipfile.ZipFile:
     """Open a ZIP from an in-memory buffer (``bytes`` or a pyarrow ``Buffer``)."""
     source = pa.BufferReader(buffer) if isinstance(buffer, pa.Buffer) else pa.BufferReader(pa.py_buffer(buffer))
@@ -42,8 +47,7 @@ def members(archive: zipfile.ZipFile):
 def read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes:
     try:
         return archive.read(info)
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError,
-            NotImplementedError, IndexError, lzma.LZMAError, struct.error) as exc:
+    except READ_ERRORS as exc:
         raise BadMember(str(exc) or type(exc).__name__) from exc
 
 
