@@ -14,9 +14,12 @@ source cannot return a DataFrame plan, so:
   :func:`archivescan.operators.transactions.synthetic_transactions`, row for
   row, without a JVM expression per column.
 
-Files are listed once on the driver (sorted by path) and split into at most
-``numPartitions`` contiguous groups of about equal bytes; each task opens its
-own files, so file bytes never pass through the driver.
+Files are listed on the driver (sorted by path) and split into contiguous groups of
+about equal bytes: ``numPartitions`` of them at most, or by default one for each 64 MB.
+Each task opens its own files, so file bytes never pass through the driver. A filter on
+``path`` (``zipdcm``) or on the start of ``line`` (``Zip``) leaves out archives that can't match.
+
+``spark.readStream.format("zipdcm")`` follows a folder; see :class:`ZipDicomStream`.
 """
 
 from __future__ import annotations
@@ -25,9 +28,14 @@ import fnmatch
 import hashlib
 import os
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, In, InputPartition,
+                                    StringStartsWith)
 
 from archivescan.functions.dicom import DEFAULT_DROP_TAGS, normalise_tag_list
+from archivescan.sources.file_log import FileLog
+
+# Bytes of archives for each task, unless the caller names a number of tasks.
+TASK_BYTES = 64 * 1024 * 1024
 
 
 class FileGroup(InputPartition):
@@ -83,19 +91,19 @@ def _read_all(path: str) -> bytes:
         return handle.read()
 
 
-def split_by_bytes(files, parts: int):
-    """At most ``parts`` contiguous groups of roughly equal total size.
+def split_by_bytes(files, parts: int | None, numbers=None):
+    """At most ``parts`` contiguous groups of roughly equal total size, by default one for each ``TASK_BYTES``.
 
-    No files still gives one empty group, so an empty folder reads as an
+    Files are numbered from 0 unless ``numbers`` gives theirs. No files still gives one empty group, so an empty folder reads as an
     empty table instead of a task without a partition.
     """
     if not files:
         return [FileGroup([])]
-    parts = max(1, min(parts, len(files)))
     total = sum(size for _, size in files) or len(files)
+    parts = max(1, min(parts or total // TASK_BYTES + 1, len(files)))
     target = total / parts
     groups, current, acc = [], [], 0.0
-    for index, (path, size) in enumerate(files):
+    for index, (path, size) in zip(numbers or range(len(files)), files):
         current.append((index, path))
         acc += size or 1
         if acc >= target and len(groups) < parts - 1:
@@ -112,11 +120,58 @@ def _bool(value, default: bool) -> bool:
     return str(value).strip().lower() in ("true", "1", "yes")
 
 
-def _partitions(options, default: int) -> int:
-    n = int(options.get("numPartitions", default))
-    if n < 1:
+def _partitions(options) -> int | None:
+    n = options.get("numPartitions")
+    if n is not None and int(n) < 1:
         raise ValueError("numPartitions must be at least 1")
-    return n
+    return n and int(n)
+
+
+def _path(options) -> str:
+    if not options.get("path"):
+        raise ValueError("option 'path' is required")
+    return options["path"]
+
+
+def can_match(path: str, separator: str, filters) -> bool:
+    """Whether a value that is ``path``, or begins with it and ``separator``, can pass all ``filters``."""
+    start = path + separator
+
+    def equal(value):
+        return value == path or str(value).startswith(start)
+
+    for condition in filters:
+        if isinstance(condition, EqualTo) and not equal(condition.value):
+            return False
+        if isinstance(condition, In) and not any(equal(value) for value in condition.value):
+            return False
+        if isinstance(condition, StringStartsWith) and not (start.startswith(condition.value) or condition.value.startswith(start)):
+            return False
+    return True
+
+
+class ArchiveReader(DataSourceReader):
+    """Reads files whose rows carry the file's path at the start of one column."""
+
+    column = separator = glob = ""
+    extensions = (".zip",)
+
+    def __init__(self, options):
+        self.root = _path(options)
+        self.recursive = _bool(options.get("recursiveFileLookup"), True)
+        self.parts = _partitions(options)
+        self.filters = []
+
+    def pushFilters(self, filters):
+        # Spark still applies them all: here they only tell which files to open.
+        self.filters = [condition for condition in filters if getattr(condition, "attribute", None) == (self.column,)]
+        return filters
+
+    def partitions(self):
+        # Numbers come from the whole listing, so row ids don't depend on filters.
+        files = list_files(self.root, self.glob, self.recursive, self.extensions)
+        wanted = [number for number, (path, _) in enumerate(files) if can_match(path, self.separator, self.filters)]
+        return split_by_bytes([files[number] for number in wanted], self.parts, wanted)
 
 
 def _dictionary_vrs(path: str) -> dict[int, str]:
@@ -129,27 +184,20 @@ def _dictionary_vrs(path: str) -> dict[int, str]:
     return vrs_by_tag(zip(entries.column("tag").to_pylist(), entries.column("vr").to_pylist()))
 
 
-class ZipDicomReader(DataSourceReader):
+class InstanceParser:
+    """Parses the instances of files, as the options of ``zipdcm`` say."""
+
     def __init__(self, options):
-        path = options.get("path")
-        if not path:
-            raise ValueError("option 'path' is required")
-        recursive = _bool(options.get("recursiveFileLookup"), True)
-        self.files = list_files(path, options.get("pathGlobFilter", "*.zip"), recursive)
-        self.parts = _partitions(options, 2)
         self.drop = normalise_tag_list(options.get("dicomKeysFilter", ",".join(DEFAULT_DROP_TAGS)))
         self.on_error = options.get("onError", "fail")
         self.vrs = _dictionary_vrs(options["tagDictionary"]) if options.get("tagDictionary") else None
 
-    def partitions(self):
-        return split_by_bytes(self.files, self.parts)
-
-    def read(self, partition):
+    def rows(self, files):
         import pyarrow as pa
 
         from archivescan.operators.dicom_scan import _scan_batches
 
-        for index, path in partition.files:
+        for index, path in files:
             content = _read_all(path)
             batch = pa.RecordBatch.from_pydict(
                 {"path": [path], "mtime_us": [0], "content": [content]},
@@ -162,14 +210,60 @@ class ZipDicomReader(DataSourceReader):
                         yield ((index << 32) + ordinal, row_path, meta)
 
 
+class ZipDicomReader(ArchiveReader):
+    column, separator, extensions = "path", "::", (".zip", ".dcm")
+
+    def __init__(self, options):
+        super().__init__(options)
+        self.glob = options.get("pathGlobFilter", "*.zip")
+        self.parser = InstanceParser(options)
+
+    def read(self, partition):
+        return self.parser.rows(partition.files)
+
+
+class ZipDicomStream(DataSourceStreamReader):
+    """The instances of files that arrive in a folder, each file once.
+
+    The option ``fileLog`` names a folder for this stream alone, kept as long as its checkpoint. It lists the
+    files that each batch takes, written before the batch starts, so a restarted stream repeats a batch with the
+    same files and row ids. Files are told apart by path: one that arrives late is read whatever its time, and
+    one that is replaced is not read again. They must appear whole, under their final names.
+    """
+
+    def __init__(self, options):
+        self.root = _path(options)
+        self.glob = options.get("pathGlobFilter", "*.zip")
+        self.recursive = _bool(options.get("recursiveFileLookup"), True)
+        self.parts = _partitions(options)
+        self.parser = InstanceParser(options)
+        if not options.get("fileLog"):
+            raise ValueError("option 'fileLog' is required: a folder that keeps which files the stream has read")
+        self.log = FileLog(options["fileLog"])
+
+    def initialOffset(self):
+        return {"entry": 0}
+
+    def latestOffset(self):
+        return {"entry": self.log.add(list_files(self.root, self.glob, self.recursive))}
+
+    def partitions(self, start, end):
+        numbers, files = self.log.read(start["entry"], end["entry"])
+        return split_by_bytes(files, self.parts, numbers)
+
+    def read(self, partition):
+        return self.parser.rows(partition.files)
+
+
 class ZipDicomDataSource(DataSource):
     """``zipdcm``: one ``(rowid, path, meta)`` row per DICOM instance, loose or zipped.
 
     Options: ``path``, ``pathGlobFilter`` (default ``*.zip``),
-    ``recursiveFileLookup`` (default true), ``numPartitions`` (default 2, at
-    most that many tasks), ``dicomKeysFilter`` (comma-separated tags to drop),
+    ``recursiveFileLookup`` (default true), ``numPartitions`` (at most that many
+    tasks), ``dicomKeysFilter`` (comma-separated tags to drop),
     ``onError`` (``fail`` or ``skip``), ``tagDictionary`` (a Parquet file or folder
-    with the columns ``tag`` and ``vr``, to decode files that store no VRs).
+    with the columns ``tag`` and ``vr``, to decode files that store no VRs). Streams
+    take the same options and need ``fileLog``.
     """
 
     @classmethod
@@ -182,20 +276,19 @@ class ZipDicomDataSource(DataSource):
     def reader(self, schema):
         return ZipDicomReader(self.options)
 
+    def streamReader(self, schema):
+        return ZipDicomStream(self.options)
+
+
+class ZipLinesReader(ArchiveReader):
+    column, separator, glob = "line", ", ", "*.zip"
 
-class ZipLinesReader(DataSourceReader):
     def __init__(self, options):
-        path = options.get("path")
-        if not path:
-            raise ValueError("option 'path' is required")
-        self.files = list_files(path, "*.zip", True, extensions=(".zip",))
-        self.parts = _partitions(options, 2)
+        super().__init__(options)
+        self.recursive = True
         self.on_error = options.get("onError", "skip")
         self.keep_newline = _bool(options.get("keepNewline"), False)
 
-    def partitions(self):
-        return split_by_bytes(self.files, self.parts)
-
     def read(self, partition):
         from archivescan.functions.archive import BadArchive, BadMember, open_archive, read_member
         from archivescan.operators.dicom_scan import BadInputError
@@ -234,7 +327,7 @@ class ZipLinesDataSource(DataSource):
     """``Zip``: one provenance-tagged line per text line of every member of every ``*.zip``.
 
     Options: ``path`` (a directory or one archive), ``numPartitions``
-    (default 2; each line is read once whatever the count), ``onError``
+    (each line is read once whatever the count), ``onError``
     (``skip`` by default, or ``fail``), ``keepNewline`` (keep each line's
     terminator).
     """
@@ -339,5 +432,7 @@ def register(spark) -> None:
     from archivescan.session import ensure_workers
 
     ensure_workers(spark)
+    # Readers that take filters are refused without this setting.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     for source in (ZipDicomDataSource, ZipLinesDataSource, FakeDataSource):
         spark.dataSource.register(source)

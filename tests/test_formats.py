@@ -12,6 +12,7 @@ from archivescan.operators.dicom_scan import ingest_rows, scan_dicom
 from archivescan.operators.text_lines import read_lines, tag_lines
 from archivescan.operators.transactions import synthetic_transactions
 from archivescan.sources import formats
+from archivescan.sources.file_log import FileLog
 from archivescan.sources.files import read_file_tree
 from tests.conftest import make_zip
 from tests.dicom_bytes import IMPLICIT_LE, encode, part10
@@ -180,3 +181,52 @@ def test_zipdcm_decodes_with_a_tag_dictionary(registered, tree):
     named = json.loads(read.option("tagDictionary", f"{folder}/tags").load(folder).first().meta)["00191234"]
     assert plain["vr"] == "UN"
     assert named == {"vr": "SH", "Value": ["abcd"]}
+
+
+def test_filters_open_only_archives_that_can_match(registered, tree):
+    spark = registered
+    # With this policy the scan stops at bad.zip, if it opens it.
+    rows = spark.read.format("zipdcm").option("onError", "fail").load(tree)
+    everything = {row.path: row.rowid for row in spark.read.format("zipdcm").option("onError", "skip").load(tree).collect()}
+    for condition, names in [(rows.path == f"{tree}/a.zip::IM1.dcm", {"a.zip::IM1.dcm"}),
+                             (rows.path.startswith(f"{tree}/sub/"), {"sub/b.zip::S/1.dcm", "sub/deeper/c.zip::c.dcm"}),
+                             (rows.path.startswith(f"{tree}/a.zip::IM2"), {"a.zip::IM2.DCM"}),
+                             (rows.path.isin(f"{tree}/a.zip::IM1.dcm", f"{tree}/sub/b.zip::S/1.dcm"), {"a.zip::IM1.dcm", "sub/b.zip::S/1.dcm"}),
+                             (rows.path == f"{tree}/none.zip::x.dcm", set())]:
+        assert {row.path: row.rowid for row in rows.filter(condition).collect()} == {
+            f"{tree}/{name}": everything[f"{tree}/{name}"] for name in names}
+    with pytest.raises(Exception, match="bad.zip"):
+        rows.filter(rows.path.endswith("IM1.dcm")).collect()
+    lines = spark.read.format("Zip").option("onError", "fail").load(tree)
+    assert lines.filter(lines.line.startswith(f"{tree}/text.zip, r")).count() == 3
+
+
+def test_stream_reads_each_file_once(registered, tmp_path):
+    spark = registered
+    folder, log, checkpoint, table = (str(tmp_path / name) for name in ("landing", "log", "checkpoint", "table"))
+    os.makedirs(folder)
+
+    def land(name, *uids, time=None):
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(make_zip([(f"{uid}.dcm", instance(uid)) for uid in uids]))
+        if time is not None:
+            os.utime(f"{folder}/{name}", (time, time))
+
+    def follow():
+        stream = spark.readStream.format("zipdcm").option("fileLog", log).load(folder)
+        query = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
+        query.awaitTermination()
+        rows = spark.read.schema(stream.schema).parquet(table).collect()
+        assert len({row.rowid for row in rows}) == len(rows)
+        return sorted(row.path.rpartition("/")[2] for row in rows)
+
+    assert follow() == []
+    land("m.zip", "1.1", "1.2")
+    assert follow() == ["m.zip::1.1.dcm", "m.zip::1.2.dcm"]
+    land("late.zip", "2.1", time=1_000_000)
+    # A stream that stops between noting a file and starting its batch.
+    FileLog(log).add(formats.list_files(folder, "*.zip", True))
+    land("z.zip", "3.1")
+    wanted = ["late.zip::2.1.dcm", "m.zip::1.1.dcm", "m.zip::1.2.dcm", "z.zip::3.1.dcm"]
+    assert follow() == wanted
+    assert follow() == wanted
