@@ -6,7 +6,10 @@ it kept, and is written before the next one reads it. ``sf_dir`` is the folder o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from archivescan.llm.jaccard_join import drop_near_duplicates
 from archivescan.llm.mixing import mix_documents
@@ -17,6 +20,17 @@ from archivescan.llm.toxicity import learn_lexicon, with_toxicity
 from archivescan.operators.rowid import stage
 
 
+def select_with(docs: DataFrame, needed: list[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``choose`` returns, with all their columns.
+
+    It sees the ``needed`` columns and, packed into one, the others, so the columns it adds can't replace any of them.
+    """
+    others = [name for name in docs.columns if name not in needed]
+    packed = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("_others")] if others else []
+    return choose(docs.select(*needed, *packed)).select(
+        *(F.col(name) if name in needed else F.col("_others").getField(name).alias(name) for name in docs.columns))
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half, by a lexicon learned from the labelled ones among them."""
     lexicon = learn_lexicon(*labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic"))
@@ -25,7 +39,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return with_verdict(with_text_statistics(docs), document_rules(), name="_kept").filter("_kept").select(docs.columns)
+    return select_with(docs, ["text"], lambda rows: with_verdict(with_text_statistics(rows), document_rules()).filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +49,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the calibrated mixture of sources, languages and topics draws."""
-    return mix_documents(docs).filter("selected").select(docs.columns)
+    return select_with(docs, ["doc_id", "text", "source", "lang"], lambda rows: mix_documents(rows).filter("selected"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
