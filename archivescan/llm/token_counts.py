@@ -57,7 +57,10 @@ def stored_counts(spark: SparkSession, cache: str, tokenizer: str) -> DataFrame:
 
 
 def count_tokens(documents: DataFrame, cache: str, tokenizer: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Add the token count of ``text`` as column ``name``; new counts are appended to the ``cache`` folder."""
+    """Add the token count of ``text`` as column ``name``; new counts are appended to the ``cache`` folder.
+
+    A column that already has that name is replaced. All others pass through, whatever their names.
+    """
     spark = documents.sparkSession
     ensure_workers(spark)
     version = tokenizer_digest(tokenizer)
@@ -76,8 +79,12 @@ def count_tokens(documents: DataFrame, cache: str, tokenizer: str, text: str = "
               .join(stored_counts(spark, cache, version), "digest", "left_anti")
               .groupBy("digest").agg(F.first("text").alias("text")))
     misses.mapInArrow(count, CACHE).write.mode("append").parquet(cache)
-    counts = stored_counts(spark, cache, version).select(F.col("digest").alias("_digest"), F.col("n_tokens").alias(name))
-    return documents.withColumn("_digest", digest).join(counts, "_digest", "left").drop("_digest")
+    key = "_digest"
+    while key in documents.columns:
+        key = f"_{key}"
+    counts = stored_counts(spark, cache, version).select(F.col("digest").alias(key), F.col("n_tokens").alias(name))
+    kept = [F.col(f"`{column}`") for column in documents.columns if column != name]
+    return documents.select(*kept, digest.alias(key)).join(counts, key, "left").drop(key)
 
 
 def document_token_counts(spark: SparkSession, tables: str, cache: str | None = None, limit: int = 1024) -> DataFrame:
