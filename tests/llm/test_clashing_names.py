@@ -6,6 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from archivescan.llm.token_counts import count_tokens
 
 # Made up: text that passes every quality rule.
 TEXT = "The river {0} rose after the long rain and carried branches past the old mill, where nobody had worked since spring {0}."
