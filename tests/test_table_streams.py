@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from archivescan.streaming import dicom_stream
+from archivescan.streaming import dicom_stream, transactions_stream
 from tests.conftest import listing, make_zip
 from tests.test_scan_and_streams import T0, instance
 
@@ -30,3 +30,14 @@ def test_imaging_streams_read_every_file(spark):
     assert sorted(r.sop_instance_uid for r in first) == ["1.1", "1.2", "2.1"]
     hours = dicom_stream.dicom_stream_hourly_arrivals(spark, tables).collect()
     assert sorted((r.window_start.day, r.modality, r.instances) for r in hours) == [(1, "CT", 1), (1, "MR", 1), (10, "CT", 1)]
+
+
+def test_card_totals_count_every_file(spark):
+    # Made-up transactions. Each file holds both months, and the second re-sends an id of the first.
+    columns = "transaction_id string, card_id string, transaction_amount string, transaction_date string, merchant string, status string"
+    rows = [(f"{n}b7d6b1e-58a4-4c1f-9d2e-1f2a3b4c5d6e", "5", "1.5", day, "A", "approved")
+            for n, day in enumerate(["2024-01-01", "2024-06-01", "2024-01-01", "2024-06-01"])]
+    tables = table_of("card_transactions", spark.createDataFrame(rows[:2], columns), spark.createDataFrame([rows[0], *rows[2:]], columns))
+    totals = transactions_stream.transactions_stream_daily_totals(spark, tables).collect()
+    assert sorted((str(r.transaction_date), r.transactions, str(r.approved_amount)) for r in totals) == [
+        ("2024-01-01", 2, "3.0"), ("2024-06-01", 2, "3.0")]
