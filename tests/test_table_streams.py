@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from archivescan.streaming import dicom_stream, transactions_stream
+from archivescan.streaming import dicom_stream, text_stream, transactions_stream
 from tests.conftest import listing, make_zip
 from tests.test_scan_and_streams import T0, instance
 
@@ -41,3 +41,10 @@ def test_card_totals_count_every_file(spark):
     totals = transactions_stream.transactions_stream_daily_totals(spark, tables).collect()
     assert sorted((str(r.transaction_date), r.transactions, str(r.approved_amount)) for r in totals) == [
         ("2024-01-01", 2, "3.0"), ("2024-06-01", 2, "3.0")]
+
+
+def test_text_stream_reads_every_file(spark):
+    tables = table_of("text_archives", listing(spark, [("/e/a.zip", make_zip([("r.txt", b"a\nb\n")]))]),
+                      listing(spark, [("/e/b.zip", make_zip([("r.txt", b"c")]))]))
+    lines = text_stream.zip_text_stream_lines(spark, tables).collect()
+    assert sorted((r.archive, r.line_no, r.text) for r in lines) == [("/e/a.zip", 1, "a"), ("/e/a.zip", 2, "b"), ("/e/b.zip", 1, "c")]
