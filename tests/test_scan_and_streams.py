@@ -12,7 +12,7 @@ import pytest
 
 from archivescan.operators.archives import expand_members
 from archivescan.operators.components import connected_components, star_edges
-from archivescan.operators.dicom_scan import ingest_rows, scan_dicom
+from archivescan.operators.dicom_scan import ingest_rows, scan_dicom, spread
 from archivescan.session import stage_path
 from archivescan.streaming import dicom_stream, sinks, text_stream
 from tests.conftest import listing, make_zip
@@ -270,3 +270,9 @@ def test_stream_batches_release_their_scratch(spark):
     dicom_stream.start_ingest(stream_of(spark, landing), table, checkpoint).awaitTermination()
     assert dicom_stream.read_ingested(spark, table).count() == 1
     assert set(glob.glob(f"{checkpoint_root(spark)}/archivescan/dicom-scan-*")) == before
+
+
+def test_one_wanted_task_does_not_join_a_whole_large_table(spark):
+    rows = spark.range(0, 40, 1, 40)
+    assert [spread(rows, n).rdd.getNumPartitions() for n in (1, 7, 12, 40)] == [20, 20, 20, 40]
+    assert spread(spark.range(0, 40, 1, 2), 1).rdd.getNumPartitions() == 1
