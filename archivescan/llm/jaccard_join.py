@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivescan.llm.word_encoder import text_slices
+from archivescan.llm.word_encoder import free_encoders, text_slices
 from archivescan.operators.components import connected_components
 from archivescan.operators.rowid import stage
 from archivescan.session import ensure_workers
@@ -109,6 +109,7 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
             "counts": [counts[a:b].astype(np.uint32).tobytes() for _, a, b in filled]})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         held, size = [], 0
         for batch in batches:
             for rows in text_slices(batch, "text", SLICE):
@@ -173,6 +174,7 @@ def _members_by_lookup(documents: DataFrame, shared: DataFrame, words: int, perc
     others = [field.name for field in documents.schema if field.name != "text"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         known, documents_of = _shared_table(folder, total) if folder else (np.zeros(0, np.uint64), np.zeros(0, np.uint32))
         for batch in batches:
             for rows in text_slices(batch, "text", SLICE):
@@ -205,6 +207,7 @@ def _members_by_join(documents: DataFrame, shared: DataFrame, words: int, percen
     fields = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in others)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in batches:
             for rows in text_slices(batch, "text", SLICE):
                 sets = shingle_sets(rows.column("text"), words)

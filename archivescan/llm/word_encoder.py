@@ -123,6 +123,12 @@ def word_encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def free_encoders() -> None:
+    """Free the encoders that earlier tasks left in this Python worker, for a task that needs the memory itself."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from archivescan.llm import packing, simple8b, token_counts, token_files
-from archivescan.llm.word_encoder import tokenizer_file
+from archivescan.llm.word_encoder import free_encoders, tokenizer_file, word_encoder
 from archivescan.session import stage_path
 
 # Invented texts with nulls, special strings, odd white space, a repeated row and a long text.
@@ -86,3 +89,11 @@ def test_empty_tables(spark):
     assert token_files.read_token_files(manifest).count() == 0
     assert packing.pack_documents(empty).count() == 0
     assert token_counts.count_tokens(empty, stage_path(spark, "counts"), tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_freed_encoders_leave_the_worker_and_load_again():
+    path, texts = tokenizer_file("byte_bpe_50k.json"), pa.array([text for _, text in TEXTS])
+    counts, kept = word_encoder(path).count(texts).tolist(), weakref.ref(word_encoder(path))
+    free_encoders()
+    assert kept() is None
+    assert word_encoder(path).count(texts).tolist() == counts
