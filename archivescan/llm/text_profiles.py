@@ -63,12 +63,17 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -
     return beta
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> tuple[pa.Array, np.ndarray]:
-    """At most ``rows`` texts and whether their ``label`` is 1; ids with several labels or texts are left out."""
+def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id, text, label`` of at most ``rows`` labelled texts; ids with several labels or texts are left out."""
     chosen = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min(label).alias("_label"), F.max(label).alias("_most"))
               .filter(F.col("_label") == F.col("_most")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    table = (documents.select("doc_id", "text").join(chosen, "doc_id")
-             .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("text").alias("_other"), F.first("_label").alias("_label"))
-             .filter(F.col("text") == F.col("_other")).orderBy("doc_id").select("text", "_label").toArrow())
-    return table.column("text").combine_chunks(), table.column("_label").to_numpy() == 1
+    return (documents.select("doc_id", "text").join(chosen, "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("text").alias("_other"), F.first("_label").alias("label"))
+            .filter(F.col("text") == F.col("_other")).select("doc_id", "text", "label"))
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> tuple[pa.Array, np.ndarray]:
+    """The texts of :func:`labelled_rows` by id, and whether their ``label`` is 1."""
+    table = labelled_rows(documents, labels, label, rows).orderBy("doc_id").select("text", "label").toArrow()
+    return table.column("text").combine_chunks(), table.column("label").to_numpy() == 1

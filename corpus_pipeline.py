@@ -15,7 +15,7 @@ from archivescan.llm.jaccard_join import drop_near_duplicates
 from archivescan.llm.mixing import mix_documents
 from archivescan.llm.packing import pack_documents
 from archivescan.llm.quality_rules import document_rules, with_text_statistics, with_verdict
-from archivescan.llm.text_profiles import labelled_texts
+from archivescan.llm.text_profiles import labelled_rows
 from archivescan.llm.toxicity import learn_lexicon, with_toxicity
 from archivescan.operators.rowid import stage
 
@@ -33,7 +33,7 @@ def select_with(docs: DataFrame, needed: list[str], choose: Callable[[DataFrame]
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half, by a lexicon learned from the labelled ones among them."""
-    lexicon = learn_lexicon(*labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic"))
+    lexicon = learn_lexicon(labelled_rows(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic"))
     return with_toxicity(docs, lexicon, name="_toxicity").filter("_toxicity < 0.5").select(docs.columns)
 
 

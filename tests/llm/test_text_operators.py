@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from archivescan.llm import jaccard_join, mixing, page_text, quality_model, quality_rules, toxicity, vector_search
+from archivescan.llm import jaccard_join, mixing, page_text, quality_model, quality_rules, text_profiles, toxicity, vector_search
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, size int"
@@ -81,6 +81,22 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert found.filter("predicted = toxic").count() >= 0.9 * found.count()
 
 
+def test_lexicon_is_learned_without_collecting_texts(spark, monkeypatch):
+    # Made-up texts: "rascal" marks the toxic ones, except in a phrase that only a few harmless ones hold.
+    texts = [(i, f"{'good day' if i % 40 else 'dear rascal'} number{i}" if i % 2 == 0 else f"rascal number{i}", i % 2) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    fetched = []
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rows), name, lambda self, run=getattr(type(rows), name): fetched.append(self.columns) or run(self))
+    labelled = text_profiles.labelled_rows(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), "toxic")
+    lexicon = toxicity.learn_lexicon(labelled)
+    assert fetched and not any("text" in columns for columns in fetched)
+    assert set(lexicon.weights) == {"ras"} and lexicon.exceptions == ["dear rascal"]
+    scored = toxicity.with_toxicity(rows, lexicon).filter("(toxicity >= 0.5) = (toxic = 1)")
+    assert scored.count() == len(texts)
+    assert toxicity.learn_lexicon(labelled.filter("label = 0")) == toxicity.Lexicon({}, [], None)
+
+
 def test_disguised_words_match_and_harmless_phrases_do_not():
     matcher = toxicity.automaton(toxicity.Lexicon({"rascal": 2.0}, ["dear rascal"], None))
     score = lambda text: toxicity.match_features(matcher, toxicity.folded(text))[0]
